@@ -231,13 +231,15 @@ def batch_rows(state: DataFrame, spec: LoadSpec, batch_ts: _dt.datetime | str,
             .select(*spec.keys, F.inline(rows)))
 
 
-def apply_batch(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spec: LoadSpec,
+def batch_parts(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spec: LoadSpec,
                 batch_ts: _dt.datetime | str, new_version_from: str = CHANGE,
-                dedup_history: bool = True) -> DataFrame:
-    """The full history after one batch (timestamps as timestamps).
+                dedup_history: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The history after one batch, as (closed rows the batch leaves alone, every other row).
 
-    ``staged``: mapped captured rows (one or more per key); ``key_slice``: the full key
-    slice with history key names.  Keys with several open versions are left as they are.
+    The first part is the stored closed versions, passed through unread by any join; a
+    store keeps them where they are.  The second holds the open versions after the batch
+    (kept, new, tombstones, and open rows of held or incomplete keys) and the rows the
+    batch closed, so a store rewrites only this part.
     """
     h = distinct_versions(history) if dedup_history else history
     state = key_state(h, staged, spec, key_slice=key_slice, dedup_history=False)
@@ -245,13 +247,26 @@ def apply_batch(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spe
     closed = h.where(~is_open(spec) | F.col(spec.to_col).isNull())
     k = list(spec.keys)
     held = state.where(F.col("n_open") > 1).select(*k)
-    held_open = h.where(is_open(spec)).join(held, k, "left_semi")
-    null_key_rows = h.where(is_open(spec)).where(~complete_key(k))
+    open_rows = h.where(is_open(spec))
+    held_open = open_rows.join(held, k, "left_semi")
+    null_key_rows = open_rows.where(~complete_key(k))
     cols = list(spec.history_columns)
-    return (closed.select(*cols)
-            .unionByName(written.select(*cols))
-            .unionByName(held_open.select(*cols))
-            .unionByName(null_key_rows.select(*cols)))
+    touched = (written.select(*cols)
+               .unionByName(held_open.select(*cols))
+               .unionByName(null_key_rows.select(*cols)))
+    return closed.select(*cols), touched
+
+
+def apply_batch(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spec: LoadSpec,
+                batch_ts: _dt.datetime | str, new_version_from: str = CHANGE,
+                dedup_history: bool = True) -> DataFrame:
+    """The full history after one batch (timestamps as timestamps).
+
+    ``staged``: mapped captured rows (one or more per key); ``key_slice``: the full key
+    slice with history key names.  Keys with several open versions are left as they are.
+    """
+    kept, touched = batch_parts(history, staged, key_slice, spec, batch_ts, new_version_from, dedup_history)
+    return kept.unionByName(touched)
 
 
 def summary(captured: DataFrame, history: DataFrame, staged: DataFrame, key_slice: DataFrame,

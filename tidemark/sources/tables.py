@@ -58,6 +58,9 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Declared keys of the history tables (Parquet cannot declare primary keys).
+HISTORY_KEYS = {"acct_history": ("account_id",), "holding_history": ("book_id", "instrument_id")}
+
 # Key-slice table of each source table (full key read taken after the snapshot).
 KEY_SLICE_OF = {"acct_source": "acct_keys", "holding_source": "holding_keys"}
 

@@ -39,12 +39,34 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
+
+
+def _pair_up(extra: Counter, missing: Counter) -> bool:
+    """True when leftover rows differ only by float rounding (sums in another order)."""
+    left = list(extra.elements())
+    right = list(missing.elements())
+    if len(left) != len(right):
+        return False
+    for row in left:
+        for i, cand in enumerate(right):
+            if len(cand) == len(row) and all(_close(x, y) for x, y in zip(row, cand)):
+                del right[i]
+                break
+        else:
+            return False
+    return True
+
+
 def assert_same(df, sql: str, folder: str) -> None:
     cols, expected = duck_rows(sql, folder)
     got = [tuple(r) for r in df.collect()]
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     a, b = normalized(got), normalized(expected)
-    if a != b:
+    if a != b and not _pair_up(a - b, b - a):
         extra = list((a - b).items())[:5]
         missing = list((b - a).items())[:5]
         raise AssertionError(f"{sum((a - b).values())} extra, {sum((b - a).values())} missing;\n"

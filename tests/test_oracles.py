@@ -22,6 +22,7 @@ JOBS = {
     "stage_mapped": batch_jobs.stage_mapped,
     "stage_mapped_holdings": batch_jobs.stage_mapped_holdings,
     "change_detect": batch_jobs.change_detect,
+    "change_column_counts": batch_jobs.change_column_counts,
     "scd2_inserts": batch_jobs.scd2_inserts,
     "scd2_update_versions": batch_jobs.scd2_update_versions,
     "scd2_update_versions_create_dt": batch_jobs.scd2_update_versions_create_dt,
@@ -58,11 +59,22 @@ JOBS = {
     "uncapturable_rows": quality_jobs.uncapturable_rows,
 }
 
-WITH_SQL = sorted(n for n in JOBS if os.path.exists(os.path.join(SQL_DIR, f"{n}.sql")))
+# Jobs whose result equals another job's reference SQL.
+SAME_SQL = {
+    "incremental_load_accounts": "scd2_apply_batch",
+    "incremental_load_holdings": "scd2_apply_batch_holdings",
+    "restart_after_stop": "scd2_apply_batch",
+}
+JOBS.update({
+    "incremental_load_holdings": load_jobs.incremental_load_holdings,
+    "restart_after_stop": load_jobs.restart_after_stop,
+})
+
+WITH_SQL = sorted(n for n in JOBS if os.path.exists(os.path.join(SQL_DIR, f"{SAME_SQL.get(n, n)}.sql")))
 
 
 def _sql(name: str) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
+    with open(os.path.join(SQL_DIR, f"{SAME_SQL.get(name, name)}.sql")) as f:
         return f.read()
 
 

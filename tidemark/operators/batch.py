@@ -246,8 +246,10 @@ def batch_parts(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spe
     written = batch_rows(state, spec, batch_ts, new_version_from).drop("kind")
     closed = h.where(~is_open(spec) | F.col(spec.to_col).isNull())
     k = list(spec.keys)
-    held = state.where(F.col("n_open") > 1).select(*k)
     open_rows = h.where(is_open(spec))
+    # Keys with several open versions, found from the open rows alone.
+    held = (open_rows.where(complete_key(k)).groupBy(*k).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select(*k))
     held_open = open_rows.join(held, k, "left_semi")
     null_key_rows = open_rows.where(~complete_key(k))
     cols = list(spec.history_columns)

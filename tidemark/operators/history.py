@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +13,15 @@ from tidemark.spec import LoadSpec
 
 
 def distinct_versions(history: DataFrame) -> DataFrame:
-    """History with exact repeated rows once (hash-partitioned on all columns, no key skew)."""
-    return history.dropDuplicates()
+    """History with exact repeated rows once.
+
+    Hash-partitioned on all columns, so a key with many versions spreads over many
+    tasks.  The result is persisted (memory, spilling to disk): a batch reads it several
+    ways (closed rows, per-key state, open rows), and filters pushed below the
+    de-duplication would otherwise make each reader shuffle the whole history again.
+    Lost executors recompute their blocks from the lineage.
+    """
+    return history.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def is_open(spec: LoadSpec) -> Column:

@@ -3,7 +3,8 @@
 ``Window.partitionBy(key)`` sends every row of a key to one task, so a key holding a
 third of a table becomes one task holding a third of the table.  :func:`ordered_scan`
 instead range-partitions by (key, order): Spark samples the sort keys and cuts a hot
-key into several partitions.  Inside each (key, partition) a window computes the local
+key into several partitions, and the partitioned rows are persisted so that every
+reader sees the same partition of each row.  Inside each (key, partition) a window computes the local
 neighbour and running values; a small summary per (key, partition) carries the last
 values of one partition into the first row of the next.  Every step is an ordinary
 shuffle, aggregate or join; nothing gathers a key whole.
@@ -11,6 +12,7 @@ shuffle, aggregate or join; nothing gathers a key whole.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +44,12 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], lag: tuple[st
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_cols(order, reverse)
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *sort).withColumn(PID, F.spark_partition_id())
+    # Both the local pass and the per-partition summary must see the same partition of
+    # every row, so the range-partitioned rows are persisted once and read twice (a
+    # recomputed block lands in the same partition: the range bounds are fixed).
+    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *sort)
+              .withColumn(PID, F.spark_partition_id())
+              .persist(StorageLevel.MEMORY_AND_DISK))
 
     w = Window.partitionBy(*keys, PID).orderBy(*sort)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -13,7 +13,7 @@ from tidemark.sources.control import read_watermark
 from tidemark.sources.tables import KEY_SLICE_OF, Inputs
 from tidemark.spec import LoadSpec
 
-# Batch time of the reference run of every job, and the two report moments.
+# Batch time the jobs run at.
 BATCH_TS = "2026-07-02 00:00:00"
 ACCOUNTS = "acct_history"
 HOLDINGS = "holding_history"

@@ -1,5 +1,5 @@
 """End-to-end load jobs on a history store: incremental loads, reruns, restarts, the
-current-state table, and the batch with every quirk of the original SQL kept."""
+current-state table, and the literal batch (plain key equality, creation-time starts)."""
 
 from __future__ import annotations
 
@@ -101,7 +101,7 @@ def current_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     return write_snapshot(merged, path + "/v1")
 
 
-# The batch with the original SQL's quirks --------------------------------------------
+# The literal batch ------------------------------------------------------------------
 
 def null_key_rows_literal(captured: DataFrame, spec, batch_ts) -> DataFrame:
     """What plain key equality does to captured rows with a null key: each row is
@@ -123,8 +123,8 @@ def null_key_literal_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scd2_apply_batch_literal(spark: SparkSession, folder: str) -> DataFrame:
-    """The account batch as the original SQL runs it: new versions of changed keys start at
-    the creation time and null keys are matched by plain equality.  (With a one-column key,
+    """The account batch with literal semantics: new versions of changed keys start at the
+    creation time and null keys are matched by plain equality.  (With a one-column key,
     matching by key text equals matching by value.)"""
     eb = EntityBatch(spark, folder, ACCOUNTS)
     spec = eb.spec

@@ -101,6 +101,21 @@ def current_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     return write_snapshot(merged, path + "/v1")
 
 
+def backfill_monthly_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history rebuilt from nothing by monthly batches up to the batch time.
+
+    Batches run on the first day of each month from February 2015 to July 2026, then at
+    the batch time; each month's key slice is the accounts first seen before it, the last
+    one is the key table.  Computed in one pass (see :mod:`tidemark.operators.replay`).
+    """
+    from tidemark.operators.replay import month_starts, replay
+
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    times = month_starts(_dt.datetime(2015, 2, 1), _dt.datetime(2026, 7, 1)) + [
+        _dt.datetime.fromisoformat(BATCH_TS)]
+    return as_text(replay(eb.source, eb.key_slice, eb.spec, times), eb.spec)
+
+
 # The literal batch ------------------------------------------------------------------
 
 def null_key_rows_literal(captured: DataFrame, spec, batch_ts) -> DataFrame:

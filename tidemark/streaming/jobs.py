@@ -20,15 +20,22 @@ from tidemark.functions.core import change_ts, ts
 from tidemark.operators.history import as_text
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, EntityBatch
 from tidemark.plans.pipeline import load_batch
-from tidemark.sources.store import HistoryStore, work_folder
+from tidemark.sources.store import HistoryStore, is_dir, work_folder
 from tidemark.sources.tables import SCHEMAS
 
 
 def source_stream(spark: SparkSession, folder: str, files: str, schema: StructType,
                   files_per_trigger: int = 1) -> DataFrame:
-    """Files of ``folder`` whose names match ``files``, read as they arrive."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", files).parquet(folder))
+    """Files of ``folder`` whose names match ``files``, read as they arrive.
+
+    A table stored as a folder of part files (``<folder>/<name>.parquet/``) is streamed
+    as that folder; a table stored as single files is streamed by file name.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    as_folder = f"{folder.rstrip('/')}/{files.replace('*', '')}"
+    if is_dir(spark, as_folder):
+        return reader.parquet(as_folder)
+    return reader.option("pathGlobFilter", files).parquet(folder)
 
 
 def capture_stream(spark: SparkSession, folder: str, files: str, schema: StructType, watermark: _dt.datetime,

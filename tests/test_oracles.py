@@ -45,6 +45,7 @@ JOBS = {
     "scd2_delete_closes": batch_jobs.scd2_delete_closes,
     "scd2_delete_closes_concat": batch_jobs.scd2_delete_closes_concat,
     "concat_key_collisions": batch_jobs.concat_key_collisions,
+    "concat_close_collateral": batch_jobs.concat_close_collateral,
     "incremental_load_accounts": load_jobs.incremental_load_accounts,
     "current_snapshot_merge": load_jobs.current_snapshot_merge,
     "watermark_read": control_jobs.watermark_read,

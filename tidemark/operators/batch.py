@@ -61,9 +61,15 @@ def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpe
     if history is not None:
         h = distinct_versions(history) if dedup_history else history
         h = h.where(complete_key(k))
-        parts.append(h.select(
-            *k, F.lit(1).alias("n_rows"), F.when(is_open(spec), 1).otherwise(0).alias("n_open"),
-            F.when(is_open(spec), _version_struct(spec)).alias("t"),
+        # Open versions carry their values; closed ones only count, so their scan reads
+        # the key and effective_to columns alone.
+        parts.append(h.where(is_open(spec)).select(
+            *k, F.lit(1).alias("n_rows"), F.lit(1).alias("n_open"), _version_struct(spec).alias("t"),
+            F.lit(0).alias("n_staged"), F.lit(None).cast("boolean").alias("in_slice"),
+            F.lit(None).cast("boolean").alias("in_source"),
+        ))
+        parts.append(h.where(~is_open(spec) | F.col(spec.to_col).isNull()).select(
+            *k, F.lit(1).alias("n_rows"), F.lit(0).alias("n_open"), null_t.alias("t"),
             F.lit(0).alias("n_staged"), F.lit(None).cast("boolean").alias("in_slice"),
             F.lit(None).cast("boolean").alias("in_source"),
         ))

@@ -228,3 +228,19 @@ def batch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each action of one account batch, as a run report."""
     eb = EntityBatch(spark, folder, ACCOUNTS)
     return bt.summary(eb.captured, eb.history, eb.mapped, eb.key_slice, eb.spec, BATCH_TS)
+
+
+def batch_summary_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each action of one holdings batch (key pair), as a run report."""
+    eb = EntityBatch(spark, folder, HOLDINGS)
+    return bt.summary(eb.captured, eb.history, eb.mapped, eb.key_slice, eb.spec, BATCH_TS)
+
+
+def concat_close_collateral(spark: SparkSession, folder: str) -> DataFrame:
+    """Live holdings a key-text delete would close although their pair is still in the key
+    slice: the damage of matching keys by their digits written together."""
+    eb = EntityBatch(spark, folder, HOLDINGS)
+    spec = eb.spec
+    by_text = deletes.delete_closes_by_text(eb.history, eb.key_slice, spec, BATCH_TS)
+    present = eb.key_slice.where(cap.complete_key(spec.keys)).select(*spec.keys).distinct()
+    return as_text(by_text.join(present, list(spec.keys), "left_semi"), spec)

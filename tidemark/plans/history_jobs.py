@@ -113,3 +113,9 @@ def history_invariants_after_batch(spark: SparkSession, folder: str) -> DataFram
     """Invariant violations of the account history a batch produces."""
     eb = EntityBatch(spark, folder, ACCOUNTS)
     return vs.invariants(batch_history(eb, batch_ts=BATCH_TS), eb.spec)
+
+
+def history_invariants_holdings_after_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Invariant violations of the holding history a batch produces."""
+    eb = EntityBatch(spark, folder, HOLDINGS)
+    return vs.invariants(batch_history(eb, batch_ts=BATCH_TS), eb.spec)

@@ -200,16 +200,17 @@ def _new_from(spec: LoadSpec, new_version_from: str) -> Column:
 
 
 def batch_rows(state: DataFrame, spec: LoadSpec, batch_ts: _dt.datetime | str,
-               new_version_from: str = CHANGE) -> DataFrame:
+               new_version_from: str = CHANGE, close_gap: int = 1) -> DataFrame:
     """Rows a batch writes for keys with at most one open version.
 
     For each such key: its open version (kept, closed by a change, or closed by a
     delete), the new version if any (closed again when the key left the slice), and the
     tombstone if the key left the slice while live.  Columns: keys, business, from, to,
-    flag, plus ``kind`` ('open', 'new', 'tombstone').
+    flag, plus ``kind`` ('open', 'new', 'tombstone').  A closed version ends
+    ``close_gap`` seconds before the change or batch time that closes it.
     """
     b = ts(batch_ts)
-    closing = minus_seconds(b)
+    closing = minus_seconds(b, close_gap)
     gone = ~F.col("in_slice")
     insert = is_insert()
     changed = is_changed(spec)
@@ -222,7 +223,7 @@ def batch_rows(state: DataFrame, spec: LoadSpec, batch_ts: _dt.datetime | str,
         return F.struct(*values, start.alias(spec.from_col), end.alias(spec.to_col),
                         F.lit(flag).alias(spec.flag_col), F.lit(kind).alias("kind"))
 
-    open_end = (F.when(changed, minus_seconds(F.col(f"s.{CHANGE_TS}")))
+    open_end = (F.when(changed, minus_seconds(F.col(f"s.{CHANGE_TS}"), close_gap))
                 .when(open_is_live(spec) & gone, closing)
                 .otherwise(sentinel()))
     open_row = F.when(single_open(), F.struct(
@@ -239,17 +240,20 @@ def batch_rows(state: DataFrame, spec: LoadSpec, batch_ts: _dt.datetime | str,
 
 def batch_parts(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spec: LoadSpec,
                 batch_ts: _dt.datetime | str, new_version_from: str = CHANGE,
-                dedup_history: bool = True) -> tuple[DataFrame, DataFrame]:
+                dedup_history: bool = True, close_gap: int = 1,
+                state: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The history after one batch, as (closed rows the batch leaves alone, every other row).
 
     The first part is the stored closed versions, passed through unread by any join; a
     store keeps them where they are.  The second holds the open versions after the batch
     (kept, new, tombstones, and open rows of held or incomplete keys) and the rows the
-    batch closed, so a store rewrites only this part.
+    batch closed, so a store rewrites only this part.  ``state``: the per-key state of
+    these inputs when the caller already has it (for instance persisted for a summary).
     """
     h = distinct_versions(history) if dedup_history else history
-    state = key_state(h, staged, spec, key_slice=key_slice, dedup_history=False)
-    written = batch_rows(state, spec, batch_ts, new_version_from).drop("kind")
+    if state is None:
+        state = key_state(h, staged, spec, key_slice=key_slice, dedup_history=False)
+    written = batch_rows(state, spec, batch_ts, new_version_from, close_gap).drop("kind")
     closed = h.where(~is_open(spec) | F.col(spec.to_col).isNull())
     k = list(spec.keys)
     open_rows = h.where(is_open(spec))
@@ -267,25 +271,30 @@ def batch_parts(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spe
 
 def apply_batch(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spec: LoadSpec,
                 batch_ts: _dt.datetime | str, new_version_from: str = CHANGE,
-                dedup_history: bool = True) -> DataFrame:
+                dedup_history: bool = True, close_gap: int = 1) -> DataFrame:
     """The full history after one batch (timestamps as timestamps).
 
     ``staged``: mapped captured rows (one or more per key); ``key_slice``: the full key
     slice with history key names.  Keys with several open versions are left as they are.
     """
-    kept, touched = batch_parts(history, staged, key_slice, spec, batch_ts, new_version_from, dedup_history)
+    kept, touched = batch_parts(history, staged, key_slice, spec, batch_ts, new_version_from, dedup_history,
+                                close_gap)
     return kept.unionByName(touched)
 
 
 def summary(captured: DataFrame, history: DataFrame, staged: DataFrame, key_slice: DataFrame,
             spec: LoadSpec, batch_ts: _dt.datetime | str) -> DataFrame:
     """Counts of each action of a batch: one row per action, all nine always present."""
+    return summary_of_state(key_state(history, staged, spec, key_slice=key_slice), captured, spec)
+
+
+def summary_of_state(state: DataFrame, captured: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The batch summary from a per-key state already computed (with the key slice)."""
     k = list(spec.source_keys)
     cap_counts = captured.agg(
         F.count(F.lit(1)).alias("captured_rows"),
         F.count(F.when(~complete_key(k), 1)).alias("null_key_rows"),
     )
-    state = key_state(history, staged, spec, key_slice=key_slice)
     gone = ~F.col("in_slice")
     live_after = is_insert() | is_changed(spec) | open_is_live(spec)
     counted = state.agg(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.core import change_ts
 from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
-from tidemark.operators.history import is_open
+from tidemark.operators.history import distinct_versions, is_open
 from tidemark.sources.control import FLOOR
 from tidemark.sources.store import HistoryStore, Pending
 from tidemark.spec import LoadSpec
@@ -50,7 +51,8 @@ def batch_id_of(batch_ts: _dt.datetime | str) -> str:
 def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice: DataFrame,
                initial_history: DataFrame, initial_control: DataFrame, batch_ts: _dt.datetime | str,
                lookback: _dt.timedelta | None = None, commit: bool = True,
-               new_version_from: str = bt.CHANGE, with_summary: bool = False) -> BatchOutcome:
+               new_version_from: str = bt.CHANGE, with_summary: bool = False,
+               close_gap: int = 1) -> BatchOutcome:
     """Run one batch of ``spec.target_table`` against ``store``.
 
     ``source`` is the source snapshot, ``key_slice`` the full source key slice (source
@@ -80,16 +82,21 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
     high = staged.agg(F.max(change_ts(spec.update_col, spec.create_col)).alias("h")).collect()[0]["h"]
     new_watermark = high if high is not None else (row["max_update_dt"] if row is not None else None)
 
-    kept, touched = bt.batch_parts(history, staged, slice_, spec, batch_ts, new_version_from,
-                                   dedup_history=first)
+    h = distinct_versions(history) if first else history
+    # The per-key state feeds both the history write and the summary: computed once.
+    state = bt.key_state(h, staged, spec, key_slice=slice_, dedup_history=False)
+    if with_summary:
+        state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    kept, touched = bt.batch_parts(h, staged, slice_, spec, batch_ts, new_version_from,
+                                   dedup_history=False, close_gap=close_gap, state=state)
     pending = store.write_history(target, kept if first else None, touched, is_open(spec),
                                   new_watermark, batch_id)
     side = f"{store.root}/{target}/batches/{batch_id.replace(' ', 'T').replace(':', '')}"
     quarantine = cap.quarantine(captured, spec)
     quarantine.write.mode("overwrite").parquet(f"{side}/quarantine")
     if with_summary:
-        bt.summary(captured, history, staged, slice_, spec, batch_ts).write.mode("overwrite").parquet(
-            f"{side}/summary")
+        bt.summary_of_state(state, captured, spec).write.mode("overwrite").parquet(f"{side}/summary")
+        state.unpersist()
     if not commit:
         return BatchOutcome("written", history, pending, quarantine)
     store.commit(pending, version)

@@ -1,10 +1,12 @@
-"""Streaming capture over arriving files: each captured row once across restarts."""
+"""Streaming capture and apply over arriving files: each row once across restarts, micro-batches in order."""
 
 import glob
 import os
 import shutil
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidemark.operators.capture import capture
@@ -46,3 +48,67 @@ def test_capture_survives_restart_with_new_files(spark, sf0001):
     got = sorted(map(str, spark.read.schema(SCHEMAS["acct_source"]).parquet(sink).collect()))
     assert got == want
     assert first < len(got)
+
+
+def _stream_inputs(spark, folder, run):
+    """A copy of ``folder`` whose account source is three files in change-time order."""
+    from pyspark.sql import Window
+
+    from tidemark.functions.core import change_ts
+
+    inputs = os.path.join(run, "in")
+    os.makedirs(inputs)
+    for name in ("acct_history", "acct_keys", "load_control", "load_mapping"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(inputs, f"{name}.parquet"))
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    # Rows without a change time go with the first third; they are never captured.
+    ct = change_ts("update_dt", "create_dt")
+    thirds = eb.source.withColumn("_third", F.when(ct.isNull(), 1).otherwise(F.ntile(3).over(Window.orderBy(ct))))
+    parts = []
+    for i in range(3):
+        path = os.path.join(run, f"acct_source-{i}.parquet")
+        _write_single_file(thirds.where(F.col("_third") == i + 1).drop("_third"), path)
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+        parts.append(path)
+    return inputs, parts
+
+
+@pytest.mark.parametrize("data", ["sf0001", "odd"])
+def test_history_apply_per_micro_batch_equals_batches_in_order(spark, data, request):
+    import datetime as _dt
+
+    from tidemark.operators.history import as_text
+    from tidemark.plans.pipeline import load_batch
+    from tidemark.sources.store import HistoryStore
+    from tidemark.streaming.jobs import apply_stream
+
+    folder = request.getfixturevalue(data)
+    base = spark.sparkContext.getCheckpointDir().replace("file:", "")
+    run = tempfile.mkdtemp(prefix="stream-apply-", dir=base)
+    inputs, parts = _stream_inputs(spark, folder, run)
+    start = _dt.datetime(2026, 7, 2)
+
+    # The stream: two files, a stop, then the third file on restart.
+    eb = EntityBatch(spark, inputs, ACCOUNTS)
+    streamed = HistoryStore(spark, os.path.join(run, "streamed"))
+    ckpt = os.path.join(run, "ckpt")
+    for i, path in enumerate(parts):
+        os.symlink(path, os.path.join(inputs, os.path.basename(path)))
+        if i == 0:
+            continue
+        apply_stream(spark, eb, streamed, ckpt, start).awaitTermination()
+
+    # The same files as three ordinary batches, one after another.
+    ordered = HistoryStore(spark, os.path.join(run, "ordered"))
+    for i, path in enumerate(parts):
+        micro = spark.read.schema(SCHEMAS["acct_source"]).parquet(path)
+        out = load_batch(ordered, eb.spec, micro, eb.keys_table, eb.history, eb.inputs.load_control,
+                         start + _dt.timedelta(seconds=i))
+        assert out.outcome == "applied"
+
+    def text(store):
+        return sorted(map(str, as_text(store.history(ACCOUNTS), eb.spec).collect()))
+
+    assert text(streamed) == text(ordered)
+    assert streamed.row(ACCOUNTS)["max_update_dt"] == ordered.row(ACCOUNTS)["max_update_dt"]
+    assert streamed.row(ACCOUNTS)["max_update_dt"] > eb.watermark

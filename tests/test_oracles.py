@@ -53,6 +53,7 @@ JOBS = {
     "watermark_advance": control_jobs.watermark_advance,
     "watermark_orphans": control_jobs.watermark_orphans,
     "history_change_feed": history_jobs.history_change_feed,
+    "history_change_feed_holdings": history_jobs.history_change_feed_holdings,
     "monthly_change_volume": history_jobs.monthly_change_volume,
     "version_counts": history_jobs.version_counts,
     "history_invariants": history_jobs.history_invariants,

@@ -73,6 +73,17 @@ def history_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return vs.change_feed(eb.history, eb.spec, PERIOD_START, PERIOD_END)
 
 
+def history_change_feed_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert, update, delete and revive events of holding versions opened within a period.
+
+    A holding is the pair (book, instrument); its versions are ordered as one sequence per
+    pair, so a book with very many instruments or a pair with a long history still spreads
+    over many tasks.
+    """
+    eb = EntityBatch(spark, folder, HOLDINGS)
+    return vs.change_feed(eb.history, eb.spec, PERIOD_START, PERIOD_END)
+
+
 def monthly_change_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Account versions opened per month and event kind."""
     eb = EntityBatch(spark, folder, ACCOUNTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DataType, StringType
 
-from tidemark.operators.capture import complete_key, incomplete_key
+from tidemark.operators.capture import complete_key
 
 TECHNICAL = ("create_dt", "update_dt", "effective_from", "effective_to", "deleted_flg")
 
@@ -16,26 +16,34 @@ TECHNICAL = ("create_dt", "update_dt", "effective_from", "effective_to", "delete
 def key_profile(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
     """rows, null-key rows, distinct keys, duplicate-key groups and rows, exact repeat rows.
 
-    Per-key counts are an ordinary aggregate (combined map-side), so a hot key costs
-    one partial row per input partition.
+    One scan and one chain of aggregates: rows grouped by all their columns (copies
+    counted), those grouped by key (keys with a null part form groups of their own and
+    are counted apart), then one global row.  Every step is an ordinary aggregate
+    combined map-side, so a hot key or a row repeated millions of times costs one partial
+    row per input partition.
     """
-    per_key = df.where(complete_key(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    key_stats = per_key.agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.count(F.when(F.col("n") > 1, 1)).alias("duplicate_key_groups"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_key_rows"),
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = copies.groupBy(*keys).agg(F.sum("_copies").alias("n"), F.count(F.lit(1)).alias("d"))
+    full = complete_key(keys)
+    dup = full & (F.col("n") > 1)
+    stats = per_key.agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~full, F.col("n"))).alias("null_key_rows"),
+        F.sum("d").alias("distinct_rows"),
+        F.count(F.when(full, 1)).alias("distinct_keys"),
+        F.count(F.when(dup, 1)).alias("duplicate_key_groups"),
+        F.sum(F.when(dup, F.col("n"))).alias("duplicate_key_rows"),
     )
-    row_stats = df.agg(F.count(F.lit(1)).alias("rows"),
-                       F.count(F.when(incomplete_key(keys), 1)).alias("null_key_rows"))
-    distinct_rows = df.dropDuplicates().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return row_stats.crossJoin(key_stats).crossJoin(distinct_rows).select(
+    zero = F.lit(0)
+    return stats.select(
         F.lit(table_name).alias("table_name"),
-        F.col("rows").cast("bigint").alias("rows"),
-        F.col("null_key_rows").cast("bigint").alias("null_key_rows"),
+        F.coalesce(F.col("rows"), zero).cast("bigint").alias("rows"),
+        F.coalesce(F.col("null_key_rows"), zero).cast("bigint").alias("null_key_rows"),
         F.col("distinct_keys").cast("bigint").alias("distinct_keys"),
         F.col("duplicate_key_groups").cast("bigint").alias("duplicate_key_groups"),
-        F.col("duplicate_key_rows").cast("bigint").alias("duplicate_key_rows"),
-        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_repeat_rows"),
+        F.coalesce(F.col("duplicate_key_rows"), zero).cast("bigint").alias("duplicate_key_rows"),
+        (F.coalesce(F.col("rows"), zero) - F.coalesce(F.col("distinct_rows"), zero)).cast("bigint")
+        .alias("exact_repeat_rows"),
     )
 
 

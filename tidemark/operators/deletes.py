@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.core import minus_seconds, sentinel, ts
@@ -86,8 +86,10 @@ def key_text_collisions(pair_sets: list[DataFrame], keys: tuple[str, ...]) -> Da
     for p in pair_sets[1:]:
         allp = allp.unionByName(p.select(a, b))
     pairs = allp.where(complete_key(keys)).distinct().withColumn("key_text", key_text(keys))
-    shared = pairs.groupBy("key_text").count().where(F.col("count") > 1).select("key_text")
-    cand = pairs.join(shared, "key_text", "left_semi")
+    # Keys per text counted in place: the rows stay partitioned by text, so both sides
+    # of the join below read one shuffle of the inputs instead of re-reading them.
+    per_text = Window.partitionBy("key_text")
+    cand = pairs.withColumn("_n", F.count(F.lit(1)).over(per_text)).where(F.col("_n") > 1)
     left = cand.select("key_text", F.col(a).alias("book_a"), F.col(b).alias("instrument_a"))
     right = cand.select("key_text", F.col(a).alias("book_b"), F.col(b).alias("instrument_b"))
     first = (F.col("book_a") < F.col("book_b")) | (

@@ -153,7 +153,11 @@ def cut_at_spaces(text: str) -> list[str] | None:
 
 
 class PartEncoder:
-    """Encodes texts part by part and remembers the parts; subclasses encode new ones."""
+    """Encodes texts part by part and remembers the parts; subclasses encode whole texts.
+
+    ``n_bytes`` holds the length in bytes of each token."""
+
+    n_bytes: np.ndarray
 
     def __init__(self, most: int = REMEMBERED) -> None:
         self.most, self.spaced = most, {}
@@ -162,9 +166,19 @@ class PartEncoder:
         """Serialized ids of each text, each encoded on its own."""
         raise NotImplementedError
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Serialized ids of each part with a space before it."""
-        return self.encode_whole([" " + part for part in parts])
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Encode parts, with a space before each, as one text; the tokens' lengths tell where a part ends."""
+        for at in range(0, len(parts), 4096):
+            some = parts[at:at + 4096]
+            text = " " + " ".join(some)
+            if _INNER_SPACE.search(text):
+                self.spaced.update(zip(some, self.encode_whole([" " + part for part in some])))
+                continue
+            raw, = self.encode_whole([text])
+            starts = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32)
+            ends = np.cumsum(self.n_bytes[np.frombuffer(raw, np.int32)])
+            cuts = (4 * np.searchsorted(ends, starts, side="right")).tolist()
+            self.spaced.update(zip(some, (raw[a:b] for a, b in zip(cuts, [*cuts[1:], len(raw)]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text; an empty text has none."""
@@ -173,8 +187,7 @@ class PartEncoder:
         new = seen - self.spaced.keys()
         if len(self.spaced) + len(new) > self.most:
             self.spaced, new = {}, seen
-        new = list(new)
-        self.spaced.update(zip(new, self.encode_parts(new)))
+        self._learn_parts(list(new))
         heads = self.encode_whole([t if c is None else c[0] for t, c in zip(texts, cut)])
         return [b"".join(chain((head,), map(self.spaced.__getitem__, c[1:]))) if c else head
                 for head, c in zip(heads, cut)]
@@ -188,6 +201,8 @@ class BytePairs(PartEncoder):
         self.split, self.matches = regex.compile(pattern).findall, regex.compile(pattern).finditer
         self.ranks, self.pair = ranks, PairRanks(ranks)
         self.tokens = {i: token for token, i in ranks.items()}
+        self.n_bytes = np.zeros(max(self.tokens) + 1, np.int64)
+        self.n_bytes[list(self.tokens)] = [len(token) for token in self.tokens.values()]
         self.pieces: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:

@@ -29,8 +29,8 @@ from tidemark.llm.shared import settle, stream_groups
 WORDS = 5
 #: Jaccard similarity as a fraction of whole numbers.
 ALIKE = (75, 100)
-#: Cells of the count table; each task sends them in ranges, and the levels take a byte per cell.
-CELL_BITS, RANGES = 26, 256
+#: Cells of the count table; each task sends them in ranges, and the levels take half a byte per cell.
+CELL_BITS, RANGES = 27, 256
 #: Candidates in one prefix tree.
 TREE = 256
 #: Rounds of comparison with single documents before all remaining pairs are compared.
@@ -109,7 +109,7 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
 
 def count_levels(docs: DataFrame) -> np.ndarray:
     """A level for each cell of shingle hashes, over all documents: 0 for one occurrence at
-    most, then the logarithm (base 2) of the count, up to 15."""
+    most, then the logarithm (base 2) of the count, up to 15.  Two cells share a byte."""
     width = (1 << CELL_BITS) // RANGES
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,40 +141,55 @@ def count_levels(docs: DataFrame) -> np.ndarray:
             cells = np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.int64))
             sums[cells] += np.frombuffer(counts, np.uint8).reshape(2, -1).T.copy().view(np.uint16).ravel()
         levels = np.minimum(np.log2(np.maximum(sums, 1)).astype(np.uint8), 15)
-        return pd.DataFrame({"part": [rows["part"].iloc[0]], "levels": [levels.tobytes()]})
+        return pd.DataFrame({"part": [rows["part"].iloc[0]], "levels": [(levels[::2] | levels[1::2] << 4).tobytes()]})
 
-    levels = np.zeros((RANGES, width), np.uint8)
+    levels = np.zeros((RANGES, width // 2), np.uint8)
     for row in (docs.select("doc_id", "text").mapInArrow(partial, "part int, steps binary, counts binary")
                 .groupBy("part").applyInPandas(total, "part int, levels binary").toLocalIterator()):
         levels[row["part"]] = np.frombuffer(row["levels"], np.uint8)
     return levels.ravel()
 
 
-def _ordered_sets(docs: DataFrame) -> DataFrame:
-    """One row per document: its set in the global order, a digest of the set, and the elements
-    of its prefix that other documents may have."""
-    levels = docs.sparkSession.sparkContext.broadcast(count_levels(docs))
+def in_order(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A set in the global order, as positive numbers: the level is in the upper bits, so that the
+    natural order of the numbers is the global one."""
+    cell = _cell(shingles)
+    level = (levels[cell >> 1] >> ((cell & 1) * 4).astype(np.uint8) & 15).astype(np.uint64)
+    return np.sort(level << np.uint64(59) | shingles >> np.uint64(1)).view(np.int64)
+
+
+def _digest(shingles: np.ndarray) -> int | None:
+    if not len(shingles):
+        return None
+    return int(_mix(np.array([_mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
+
+def _prefixes(docs: DataFrame, levels) -> DataFrame:
+    """One row per document: size and digest of its set, and the elements of its prefix in the
+    global order that other documents may have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _text_slices(batches):
-            rows = []
-            for s in shingle_sets(texts):
-                n = len(s)
-                level = levels.value[_cell(s)].astype(np.uint64)
-                # The level in the upper bits makes the natural order of the numbers the global one.
-                ordered = np.sort(level << np.uint64(59) | s >> np.uint64(1)).view(np.int64)
-                ahead = ordered[:n - -(-ALIKE[0] * n // ALIKE[1]) + 1] if n else ordered
-                ahead = ahead[(ahead >> 59) != 0]
-                digest = int(_mix(np.array([_mix(s).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0]) if n else None
-                rows.append((n, digest, ahead, ordered.tobytes() if len(ahead) else None))
-            n, digest, ahead, ordered = zip(*rows)
+            sets = shingle_sets(texts)
+            ahead = [in_order(s, levels.value)[:len(s) - -(-ALIKE[0] * len(s) // ALIKE[1]) + 1] for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(n, pa.int64()), pa.array(digest, pa.int64()),
-                 pa.array(ahead, pa.list_(pa.int64())), pa.array(ordered, pa.binary())],
-                names=["doc_id", "n_shingles", "digest", "prefix", "ordered"])
+                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([_digest(s) for s in sets], pa.int64()), pa.array([a[a >> 59 != 0] for a in ahead], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "prefix"])
 
     return settle(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest long, prefix array<long>, ordered binary"), "shingle-sets")
+        run, "doc_id long, n_shingles long, digest long, prefix array<long>"), "join-prefixes")
+
+
+def _sets(docs: DataFrame, levels) -> DataFrame:
+    """(digest, ordered) with the whole set of each document, in the global order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _text_slices(batches):
+            sets = shingle_sets(texts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_digest(s) for s in sets], pa.int64()),
+                 pa.array([in_order(s, levels.value).tobytes() for s in sets], pa.binary())], names=["digest", "ordered"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "digest long, ordered binary")
 
 
 def tree_overlaps(probe: np.ndarray, sets: list[np.ndarray]) -> list[bool]:
@@ -246,14 +261,17 @@ def near_documents(docs: DataFrame) -> DataFrame:
 
     Sets are compared as 59-bit hashes.  Equal sets are joined as one document.
     """
-    rows = _ordered_sets(docs)
+    levels = docs.sparkSession.sparkContext.broadcast(count_levels(docs))
+    rows = _prefixes(docs, levels)
     usable = rows.where("doc_id is not null and n_shingles > 0")
-    sets = settle(usable.where("ordered is not null").groupBy("digest").agg(
-        F.first("ordered").alias("ordered"), F.first("prefix").alias("prefix"), F.first("n_shingles").alias("n")), "join-sets")
-    met = sets.select("digest", "n", F.explode("prefix").alias("shingle"))
+    sets = usable.where("size(prefix) > 0").groupBy("digest").agg(
+        F.min(F.struct("doc_id", "prefix")).alias("first"), F.first("n_shingles").alias("n"))
+    met = settle(sets.select("digest", "n", "first.doc_id", F.explode("first.prefix").alias("shingle")), "join-shingles")
     several = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("many")).where("many > 1").select("shingle")
     met = settle(met.join(several, "shingle"), "join-met")
-    known = sets.select("digest", "ordered")
+    # Only documents that share such an element are compared, so only their texts are read again.
+    wanted = settle(met.select("doc_id").distinct(), "join-wanted")
+    known = settle(_sets(docs.join(wanted, "doc_id", "left_semi"), levels).dropDuplicates(["digest"]), "join-sets")
     close = f"least(n, n_b) * {ALIKE[1]} >= greatest(n, n_b) * {ALIKE[0]}"
     links, seen = None, None
     labelled = met.withColumn("root", F.col("digest"))

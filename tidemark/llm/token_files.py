@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.byte_bpe import PartEncoder
 from tidemark.llm.shared import settle
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 #: Documents, and characters of the longest, that the dictionary is trained on.
 SAMPLE_DOCS, SAMPLE_CHARS = 1000, 20_000
@@ -42,7 +42,7 @@ class FileTokenizer(PartEncoder):
     """A tokenizer file of the ``tokenizers`` library; repeated parts of texts are remembered."""
 
     def __init__(self, path: str) -> None:
-        super().__init__()
+        super().__init__(most=300_000)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
@@ -57,21 +57,6 @@ class FileTokenizer(PartEncoder):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """New parts go through the library many at a time, as one text each; the tokens'
-        lengths in bytes tell where a part ends."""
-        mild = [p for p in parts if p and not p[0].isspace() and not p[-1].isspace()]
-        out: dict[str, bytes] = {}
-        for at in range(0, len(mild), 4096):
-            some = mild[at:at + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(p.encode()) + 1 for p in some])) + 1
-            raw, ends = ids.tobytes(), (4 * ends).tolist()
-            out.update(zip(some, (raw[a:b] for a, b in zip([0, *ends], ends))))
-        rest = [p for p in parts if p not in out]
-        out.update(zip(rest, self.encode_whole([" " + p for p in rest])))
-        return [out[p] for p in parts]
-
 
 _LOADED: dict[str, FileTokenizer] = {}
 
@@ -83,10 +68,12 @@ def _tokenizer(path: str) -> FileTokenizer:
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
-    """A dictionary from the serialized ids of at most ``SAMPLE_DOCS`` documents of at most
+    """A dictionary from the serialized ids of about ``SAMPLE_DOCS`` documents of at most
     ``SAMPLE_CHARS`` characters, chosen by a hash of their id.  Empty if there are too few."""
-    sample = (docs.where(F.length("text").between(1, SAMPLE_CHARS))
-              .orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCS).select("text").collect())
+    usable = docs.where(F.length("text").between(1, SAMPLE_CHARS))
+    share = min(1.0, SAMPLE_DOCS / max(usable.count(), 1))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sorted(chosen.select("text").collect())
     samples = _tokenizer(tokenizer_file).encode([r["text"] for r in sample])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()

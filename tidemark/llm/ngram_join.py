@@ -10,7 +10,9 @@ holds a single occurrence, the shingle is in no other document and is not joined
 fill up as a corpus grows; that only makes prefixes longer, never loses a pair.
 
 Comparing everything within a large group of copies would be quadratic.  Candidates are first
-compared with one document per shared shingle; what that connects needs no further comparison.
+compared with a few documents per shared shingle; what that connects needs no further comparison.
+A shared element also says how much two sets can have in common from there on, which rules out
+most documents that share no more than a passage.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ ALIKE = (75, 100)
 CELL_BITS, RANGES = 27, 256
 #: Candidates in one prefix tree.
 TREE = 256
-#: Rounds of comparison with single documents before all remaining pairs are compared.
-STAR_ROUNDS = 2
+#: Documents per shingle that the others are compared with, round by round, before all remaining
+#: pairs are compared.  Later rounds concern only what earlier ones left unconnected.
+HUBS = (1, 1, 8, 32)
 _TEXT_BYTES = 2 << 20
 
 _M1, _M2, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), 0x9E3779B97F4A7C15
@@ -166,18 +169,19 @@ def _digest(shingles: np.ndarray) -> int | None:
 
 def _prefixes(docs: DataFrame, levels) -> DataFrame:
     """One row per document: size and digest of its set, and the elements of its prefix in the
-    global order that other documents may have."""
+    global order that other documents may have, after ``alone`` elements that none has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _text_slices(batches):
             sets = shingle_sets(texts)
             ahead = [in_order(s, levels.value)[:len(s) - -(-ALIKE[0] * len(s) // ALIKE[1]) + 1] for s in sets]
+            alone = [int(np.searchsorted(a, 1 << 59)) for a in ahead]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_digest(s) for s in sets], pa.int64()), pa.array([a[a >> 59 != 0] for a in ahead], pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "prefix"])
+                [pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([_digest(s) for s in sets], pa.int64()),
+                 pa.array(alone, pa.int64()), pa.array([a[k:] for a, k in zip(ahead, alone)], pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "alone", "prefix"])
 
     return settle(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, digest long, prefix array<long>"), "join-prefixes")
+        run, "doc_id long, n_shingles long, digest long, alone long, prefix array<long>"), "join-prefixes")
 
 
 def _sets(docs: DataFrame, levels) -> DataFrame:
@@ -249,6 +253,33 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stream_groups(rows.select("a", "tree", "digest", "probe", "ordered"), ["a", "tree"], ["digest"], fold, "a long, b long")
 
 
+#: Sets that share this element first can still overlap enough, and nothing connects them yet.
+_OPEN_PAIR = (f"root <> root_b and least(rest, rest_b) * {ALIKE[0] + ALIKE[1]} >= (n + n_b) * {ALIKE[0]}")
+
+
+def _with_hubs(labelled: DataFrame, turn: int, hubs: int) -> DataFrame:
+    """(a, b): documents b with up to ``hubs`` documents a of each of their shingles.
+
+    In the first round all shingles prefer the same documents, so that copies meet in few pairs."""
+    seed = F.col("shingle") if turn else F.lit(0)
+    best = F.min(F.struct(F.xxhash64("digest", seed, F.lit(turn)).alias("rank"), F.col("digest").alias("a"), F.col("n").alias("n_b"),
+                          F.col("rest").alias("rest_b"), F.col("root").alias("root_b"))).alias("hub")
+    chosen = labelled.groupBy("shingle", F.pmod(F.xxhash64("digest"), F.lit(hubs)).alias("slot")).agg(best)
+    return (labelled.join(settle(chosen.select("shingle", "hub.*").drop("rank"), "join-hubs"), "shingle")
+            .where(_OPEN_PAIR).select("a", F.col("digest").alias("b")))
+
+
+def _all_remaining(labelled: DataFrame) -> DataFrame:
+    """(a, b): all pairs that share a shingle and aren't connected.  Documents of the component
+    that is most frequent for a shingle don't meet each other there, so only the rest are paired."""
+    per_root = labelled.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("many"))
+    mixed = per_root.groupBy("shingle").agg(F.max(F.struct("many", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+    open_rows = settle(labelled.join(mixed.select("shingle", "main"), "shingle"), "join-open")
+    other = open_rows.select("shingle", F.col("digest").alias("b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"), F.col("root").alias("root_b"))
+    once = "(root_b = main or digest < b)"
+    return open_rows.where("root <> main").join(other, "shingle").where(f"{_OPEN_PAIR} and {once}").select(F.col("digest").alias("a"), "b")
+
+
 def near_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of (doc_id, text).
 
@@ -265,40 +296,27 @@ def near_documents(docs: DataFrame) -> DataFrame:
     rows = _prefixes(docs, levels)
     usable = rows.where("doc_id is not null and n_shingles > 0")
     sets = usable.where("size(prefix) > 0").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "prefix")).alias("first"), F.first("n_shingles").alias("n"))
-    met = settle(sets.select("digest", "n", "first.doc_id", F.explode("first.prefix").alias("shingle")), "join-shingles")
+        F.min(F.struct("doc_id", "prefix")).alias("first"), F.first("n_shingles").alias("n"), F.first("alone").alias("alone"))
+    # ``rest`` is how many elements of the set remain from this one on, itself included.
+    met = settle(sets.select("digest", "n", "alone", "first.doc_id", F.posexplode("first.prefix").alias("at", "shingle"))
+                 .select("digest", "n", "doc_id", "shingle", (F.col("n") - F.col("alone") - F.col("at")).alias("rest")), "join-shingles")
     several = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("many")).where("many > 1").select("shingle")
     met = settle(met.join(several, "shingle"), "join-met")
     # Only documents that share such an element are compared, so only their texts are read again.
     wanted = settle(met.select("doc_id").distinct(), "join-wanted")
     known = settle(_sets(docs.join(wanted, "doc_id", "left_semi"), levels).dropDuplicates(["digest"]), "join-sets")
-    close = f"least(n, n_b) * {ALIKE[1]} >= greatest(n, n_b) * {ALIKE[0]}"
-    links, seen = None, None
+    links, roots = None, None
     labelled = met.withColumn("root", F.col("digest"))
-    for turn in range(STAR_ROUNDS + 1):
-        if turn < STAR_ROUNDS:
-            # One document per shingle, another in each round, meets all others of other components.
-            rank = F.struct(F.xxhash64("digest", F.lit(turn)).alias("rank"), F.col("digest").alias("a"),
-                            F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            hubs = labelled.groupBy("shingle").agg(F.min(rank).alias("hub")).select("shingle", "hub.*").drop("rank")
-            pairs = labelled.join(settle(hubs, "join-hubs"), "shingle").where("root <> root_b").where(close).select(
-                F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b"))
-        else:
-            mixed = labelled.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r <> s")
-            open_rows = settle(labelled.join(mixed.select("shingle"), "shingle"), "join-open")
-            other = open_rows.select("shingle", F.col("digest").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-            same = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("digest") < F.col("b")) & (F.col("root") != F.col("root_b"))
-            pairs = open_rows.alias("x").join(other.alias("y"), same & F.expr(close)).select(F.col("digest").alias("a"), "b")
-        pairs = pairs.distinct()
-        if seen is not None:
-            pairs = pairs.join(seen, ["a", "b"], "left_anti")
-        pairs = settle(pairs, "join-pairs")
-        found = settle(_compare(pairs, known), "join-links")
-        seen = pairs if seen is None else seen.unionByName(pairs)
+    for turn, hubs in enumerate([*HUBS, None]):
+        pairs = _with_hubs(labelled, turn, hubs) if hubs else _all_remaining(labelled)
+        found = settle(_compare(settle(pairs.distinct(), "join-pairs"), known), "join-links")
+        if roots is not None and found.isEmpty():
+            continue
         links = found if links is None else links.unionByName(found)
         roots = components(links)
-        labelled = settle(met.join(roots, met["digest"] == roots["node"], "left").select(
-            "shingle", "digest", "n", F.coalesce("root", "digest").alias("root")), "join-labelled") if turn < STAR_ROUNDS else None
+        if hubs:
+            labelled = settle(met.join(roots, met["digest"] == roots["node"], "left").select(
+                "shingle", "digest", "n", "rest", F.coalesce("root", "digest").alias("root")), "join-labelled")
     group = F.coalesce("root", "digest")
     per_set = usable.groupBy("digest").agg(F.min("doc_id").alias("least"))
     in_group = settle(per_set.join(roots, per_set["digest"] == roots["node"], "left").select("digest", group.alias("root"), "least"), "join-groups")

@@ -1,6 +1,7 @@
 """ordered_scan equals a per-key window, also when one key holds a third of the rows."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -15,7 +16,7 @@ def test_matches_window_with_hot_key(spark, reverse):
     rows = [(1 if i % 3 == 0 else rnd.randint(2, 60), rnd.choice([None] + list(range(300))), i,
              rnd.choice([None, "a", "b"])) for i in range(2000)]
     df = spark.createDataFrame(rows, "k long, o long, u long, v string")
-    got = ordered_scan(df, ["k"], ["o", "u"], lag=("v", "u"), ffill=("v",), reverse=reverse, partitions=7)
+    got = ordered_scan(df, ["k"], ["o", "u"], lag=("v", "u"), ffill=("v",), reverse=reverse, slot=F.floor(F.col("o") / 20))
     order = ([F.col("o").desc_nulls_last(), F.col("u").desc_nulls_last()] if reverse
              else [F.col("o").asc_nulls_first(), F.col("u").asc_nulls_first()])
     w = Window.partitionBy("k").orderBy(*order)
@@ -27,9 +28,10 @@ def test_matches_window_with_hot_key(spark, reverse):
         sorted(map(tuple, want.select(*cols).collect()), key=str)
 
 
-def test_hot_key_spreads_over_partitions(spark):
+def test_hot_key_is_cut_without_sampling_or_cache(spark):
     df = spark.range(0, 30000).select((F.col("id") % 3 == 0).cast("long").alias("k"), F.col("id").alias("o"))
-    got = ordered_scan(df, ["k"], ["o"], lag=("o",), partitions=8)
+    got = ordered_scan(df, ["k"], ["o"], lag=("o",), slot=F.floor(F.col("o") / 1000))
     assert got.where("k = 1 and prev_o is not null").count() == 9999
-    hot = df.repartitionByRange(8, "k", "o").where("k = 1").select(F.spark_partition_id().alias("p"))
-    assert hot.distinct().count() > 1
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(k#\d+L, _scan_slot#\d+L", plan)
+    assert "rangepartitioning" not in plan and "InMemory" not in plan

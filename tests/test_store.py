@@ -5,9 +5,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from tidemark.operators import batch as bt
+from tidemark.plans.context import ACCOUNTS, EntityBatch
+from tidemark.plans.load_jobs import run_entity_batch
 from tidemark.plans.pipeline import load_batch
-from tidemark.sources.store import HistoryStore
+from tidemark.sources.store import HistoryStore, read_snapshot, write_snapshot
 from tests.test_batch_rules import HIST, SLICE, SPEC, history, key_slice
 
 SOURCE = "k long, v string, x double, create_dt timestamp_ntz, update_dt timestamp_ntz"
@@ -70,3 +74,39 @@ def test_missing_mapped_column_writes_nothing(spark):
     else:
         raise AssertionError("a source without a mapped column must be refused")
     assert store.version() == -1
+
+
+def test_version_without_an_end_survives_a_commit(spark):
+    root = tempfile.mkdtemp(prefix="store-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    store = HistoryStore(spark, os.path.join(root, "s"))
+    control = spark.createDataFrame([("t", dt.datetime(2026, 6, 1))], CONTROL)
+    h = spark.createDataFrame([(1, "a", -0.0, dt.datetime(2020, 1, 1), None, "N"),
+                               (2, "b", -0.0, dt.datetime(2020, 1, 1), dt.datetime(9999, 12, 31), "N")], HIST)
+    nothing = spark.createDataFrame([], SOURCE)
+    keys = spark.createDataFrame([(1,), (2,)], SLICE)
+    out = load_batch(store, SPEC, nothing, keys, h, control, dt.datetime(2026, 7, 2))
+    assert _rows(out.history) == _rows(h)
+    assert [str(r["x"]) for r in out.history.collect()] == ["-0.0", "-0.0"]  # stored values, not their equals
+
+
+def test_snapshot_is_replaced_for_readers_of_its_place(spark):
+    place = tempfile.mkdtemp(prefix="snapshot-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    first = write_snapshot(spark.range(3), place)
+    write_snapshot(spark.range(5), place)
+    assert read_snapshot(spark, place).count() == 5
+    assert first.count() == 3  # a job that still reads the earlier one is not disturbed
+
+
+@pytest.mark.parametrize("table, column", [("acct_source", "remarks"), ("acct_history", "notes")])
+def test_load_refuses_a_stored_table_without_a_mapped_column(spark, sf0001, table, column):
+    folder = tempfile.mkdtemp(prefix="inputs-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    for name in ("acct_source", "acct_history", "acct_keys", "load_control", "load_mapping"):
+        path = os.path.join(sf0001, f"{name}.parquet")
+        if name == table:
+            spark.read.parquet(path).drop(column).write.parquet(os.path.join(folder, f"{name}.parquet"))
+        else:
+            os.symlink(path, os.path.join(folder, f"{name}.parquet"))
+    store = HistoryStore(spark, os.path.join(folder, "store"))
+    with pytest.raises(ValueError, match=column):
+        run_entity_batch(EntityBatch(spark, folder, ACCOUNTS), store)
+    assert store.version() == -1 and not os.path.exists(store.root)

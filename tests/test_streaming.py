@@ -1,9 +1,11 @@
 """Streaming capture and apply over arriving files: each row once across restarts, micro-batches in order."""
 
+import datetime as _dt
 import glob
 import os
 import shutil
 import tempfile
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.capture import capture
 from tidemark.plans.context import ACCOUNTS, EntityBatch
+from tidemark.sources.store import HistoryStore
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.jobs import capture_stream
+from tidemark.streaming.jobs import apply_stream, capture_stream
 
 
 def _write_single_file(df, path):
@@ -50,65 +53,59 @@ def test_capture_survives_restart_with_new_files(spark, sf0001):
     assert first < len(got)
 
 
-def _stream_inputs(spark, folder, run):
-    """A copy of ``folder`` whose account source is three files in change-time order."""
-    from pyspark.sql import Window
-
-    from tidemark.functions.core import change_ts
-
-    inputs = os.path.join(run, "in")
-    os.makedirs(inputs)
-    for name in ("acct_history", "acct_keys", "load_control", "load_mapping"):
-        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(inputs, f"{name}.parquet"))
-    eb = EntityBatch(spark, folder, ACCOUNTS)
-    # Rows without a change time go with the first third; they are never captured.
-    ct = change_ts("update_dt", "create_dt")
-    thirds = eb.source.withColumn("_third", F.when(ct.isNull(), 1).otherwise(F.ntile(3).over(Window.orderBy(ct))))
-    parts = []
-    for i in range(3):
-        path = os.path.join(run, f"acct_source-{i}.parquet")
-        _write_single_file(thirds.where(F.col("_third") == i + 1).drop("_third"), path)
-        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
-        parts.append(path)
-    return inputs, parts
+def _fold(spec, history, changes, slice_keys, watermark, batch):
+    """The history after all changes, key by key in plain Python."""
+    second, end = _dt.timedelta(seconds=1), _dt.datetime(9999, 12, 31)
+    low = lambda v: tuple((x is not None, x if x is not None else 0) for x in v)
+    by_key, best = defaultdict(list), {}
+    for row in {tuple(r) for r in history}:
+        by_key[row[0]].append(list(row))
+    for r in changes:
+        row, created, updated = tuple(r[s] for _, s in spec.key_pairs + spec.business_pairs), r["create_dt"], r["update_dt"]
+        c = updated or created
+        if row[0] is not None and c is not None and c > watermark:
+            best[row[0], c] = max(best.get((row[0], c), (row, created, updated)), (row, created, updated),
+                                  key=lambda x: low((*x[0], x[1], x[2])))
+    for (key, c), (row, created, updated) in sorted(best.items()):
+        rows = by_key[key]
+        is_open = [v for v in rows if v[-2] == end]
+        if not rows:
+            rows.append([*row, created or updated, end, "N"])
+        elif len(is_open) == 1 and (is_open[0][-1] == "Y" or tuple(is_open[0][:-3]) != row):
+            is_open[0][-2] = c - second
+            rows.append([*row, c, end, "N"])
+    for key, rows in by_key.items():
+        is_open = [v for v in rows if v[-2] == end]
+        if len(is_open) == 1 and is_open[0][-1] == "N" and key not in slice_keys:
+            is_open[0][-2] = batch - second
+            rows.append([*is_open[0][:-3], batch, end, "Y"])
+    return Counter(tuple(v) for rows in by_key.values() for v in rows)
 
 
 @pytest.mark.parametrize("data", ["sf0001", "odd"])
-def test_history_apply_per_micro_batch_equals_batches_in_order(spark, data, request):
-    import datetime as _dt
-
-    from tidemark.operators.history import as_text
-    from tidemark.plans.pipeline import load_batch
-    from tidemark.sources.store import HistoryStore
-    from tidemark.streaming.jobs import apply_stream
-
+def test_history_after_a_stream_is_the_same_however_files_are_split_or_ordered(spark, data, request):
     folder = request.getfixturevalue(data)
     base = spark.sparkContext.getCheckpointDir().replace("file:", "")
     run = tempfile.mkdtemp(prefix="stream-apply-", dir=base)
-    inputs, parts = _stream_inputs(spark, folder, run)
-    start = _dt.datetime(2026, 7, 2)
-
-    # The stream: two files, a stop, then the third file on restart.
-    eb = EntityBatch(spark, inputs, ACCOUNTS)
-    streamed = HistoryStore(spark, os.path.join(run, "streamed"))
-    ckpt = os.path.join(run, "ckpt")
-    for i, path in enumerate(parts):
-        os.symlink(path, os.path.join(inputs, os.path.basename(path)))
-        if i == 0:
-            continue
-        apply_stream(spark, eb, streamed, ckpt, start).awaitTermination()
-
-    # The same files as three ordinary batches, one after another.
-    ordered = HistoryStore(spark, os.path.join(run, "ordered"))
-    for i, path in enumerate(parts):
-        micro = spark.read.schema(SCHEMAS["acct_source"]).parquet(path)
-        out = load_batch(ordered, eb.spec, micro, eb.keys_table, eb.history, eb.inputs.load_control,
-                         start + _dt.timedelta(seconds=i))
-        assert out.outcome == "applied"
-
-    def text(store):
-        return sorted(map(str, as_text(store.history(ACCOUNTS), eb.spec).collect()))
-
-    assert text(streamed) == text(ordered)
-    assert streamed.row(ACCOUNTS)["max_update_dt"] == ordered.row(ACCOUNTS)["max_update_dt"]
-    assert streamed.row(ACCOUNTS)["max_update_dt"] > eb.watermark
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    files = [os.path.join(folder, f"acct_changes_{i}.parquet") for i in (1, 2, 3)]
+    everything = spark.read.schema(SCHEMAS["acct_source"]).parquet(*files)
+    want = _fold(eb.spec, eb.history.select(*eb.spec.history_columns).collect(), everything.collect(),
+                 {r[0] for r in eb.key_slice.collect()}, eb.watermark, _dt.datetime(2026, 7, 2))
+    latest = max(c for r in everything.where("acct_id is not null").collect() if (c := r["update_dt"] or r["create_dt"]))
+    merged = os.path.join(run, "merged.parquet")
+    _write_single_file(everything, merged)
+
+    for name, parts in (("one", [merged]), ("reversed", files[::-1])):
+        inputs = os.path.join(run, name)
+        os.makedirs(inputs)
+        for table in ("acct_history", "acct_keys", "load_control", "load_mapping"):
+            os.symlink(os.path.join(folder, f"{table}.parquet"), os.path.join(inputs, f"{table}.parquet"))
+        streamed, store = EntityBatch(spark, inputs, ACCOUNTS), HistoryStore(spark, os.path.join(run, f"{name}-store"))
+        for i, part in enumerate(parts):  # each start is a restart that finds one more file
+            shutil.copyfile(part, os.path.join(inputs, f"change-{i}.parquet"))
+            apply_stream(spark, streamed, store, os.path.join(run, f"{name}-checkpoint"), _dt.datetime(2026, 7, 2),
+                         "change-*.parquet").awaitTermination()
+        got = Counter(tuple(r) for r in store.history(ACCOUNTS).select(*eb.spec.history_columns).collect())
+        assert got == want, (name, list((got - want).items())[:3], list((want - got).items())[:3])
+        assert store.row(ACCOUNTS)["max_update_dt"] == latest

@@ -46,7 +46,7 @@ def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpe
               dedup_history: bool = True) -> DataFrame:
     """One row per key with everything a batch decides on.
 
-    Columns: keys; ``n_rows`` (history rows), ``n_open`` (open versions); ``t`` the open
+    Columns: keys; ``n_rows`` (history rows, 0 for an unknown key), ``n_open`` (open versions); ``t`` the open
     version (business values, effective_from, flag; meaningful when n_open = 1); ``s``
     the winning staged row (change_ts, business values, create and update time);
     ``n_staged`` captured rows of the key; ``in_slice``; ``in_source``.
@@ -59,11 +59,11 @@ def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpe
     null_t = F.lit(None).cast(_version_struct_type(spec, history))
     parts = []
     if history is not None:
-        h = distinct_versions(history) if dedup_history else history
-        h = h.where(complete_key(k))
-        # Open versions carry their values; closed ones only count, so their scan reads
-        # the key and effective_to columns alone.
-        parts.append(h.where(is_open(spec)).select(
+        h = history.where(complete_key(k))
+        # Open versions carry their values; closed ones only tell that the key is known, so
+        # repeats don't matter and their scan reads the key and effective_to columns alone.
+        open_rows = h.where(is_open(spec))
+        parts.append((distinct_versions(open_rows) if dedup_history else open_rows).select(
             *k, F.lit(1).alias("n_rows"), F.lit(1).alias("n_open"), _version_struct(spec).alias("t"),
             F.lit(0).alias("n_staged"), F.lit(None).cast("boolean").alias("in_slice"),
             F.lit(None).cast("boolean").alias("in_source"),
@@ -252,7 +252,7 @@ def batch_parts(history: DataFrame, staged: DataFrame, key_slice: DataFrame, spe
     """
     h = distinct_versions(history) if dedup_history else history
     if state is None:
-        state = key_state(h, staged, spec, key_slice=key_slice, dedup_history=False)
+        state = key_state(history, staged, spec, key_slice=key_slice, dedup_history=dedup_history)
     written = batch_rows(state, spec, batch_ts, new_version_from, close_gap).drop("kind")
     closed = h.where(~is_open(spec) | F.col(spec.to_col).isNull())
     k = list(spec.keys)

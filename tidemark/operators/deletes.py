@@ -65,8 +65,8 @@ def delete_closes_by_text(history: DataFrame, key_slice: DataFrame, spec: LoadSp
                           batch_ts: _dt.datetime | str) -> DataFrame:
     """Delete close matched by key text, on the history as stored (no tombstones).
 
-    Every key closed by :func:`delete_closes` is closed here too; the extra ones are
-    live keys whose text collides with a key that left.
+    A live key whose text no slice key has is closed.  The result differs from
+    :func:`delete_closes` in both directions: texts of different keys can be equal.
     """
     texts = key_slice.select(key_text(spec.keys).alias("_text")).distinct()
     live = history.where(is_live(spec)).withColumn("_text", key_text(spec.keys))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +12,17 @@ from tidemark.spec import LoadSpec
 
 
 def distinct_versions(history: DataFrame) -> DataFrame:
-    """History with exact repeated rows once.
+    """History with exact repeated rows once, values as stored.
 
-    Hash-partitioned on all columns, so a key with many versions spreads over many
-    tasks.  The result is persisted (memory, spilling to disk): a batch reads it several
-    ways (closed rows, per-key state, open rows), and filters pushed below the
-    de-duplication would otherwise make each reader shuffle the whole history again.
-    Lost executors recompute their blocks from the lineage.
+    Grouped by all columns, so a key with many versions spreads over many tasks; filters on
+    anything but floating-point columns are pushed below it, into the scan.  Grouping turns
+    -0.0 into 0.0, so floating-point columns come back through ``max``, which doesn't.
     """
-    return history.dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    floats = [f.name for f in history.schema.fields if f.dataType.typeName() in ("double", "float")]
+    same = [F.col(c).alias(f"_same_{c}") if c in floats else F.col(c) for c in history.columns]
+    if not floats:
+        return history.dropDuplicates()
+    return history.groupBy(*same).agg(*[F.max(c).alias(c) for c in floats]).select(*history.columns)
 
 
 def is_open(spec: LoadSpec) -> Column:

@@ -2,21 +2,18 @@
 
 ``Window.partitionBy(key)`` sends every row of a key to one task, so a key holding a
 third of a table becomes one task holding a third of the table.  :func:`ordered_scan`
-instead range-partitions by (key, order): Spark samples the sort keys and cuts a hot
-key into several partitions, and the partitioned rows are persisted so that every
-reader sees the same partition of each row.  Inside each (key, partition) a window computes the local
-neighbour and running values; a small summary per (key, partition) carries the last
-values of one partition into the first row of the next.  Every step is an ordinary
-shuffle, aggregate or join; nothing gathers a key whole.
+cuts keys into slots, by default the days of the first order column.  Inside each
+(key, slot) a window computes the local neighbour and running values; a small summary per
+(key, slot) carries the last values of one slot into the first row of the next.  Every step
+is an ordinary shuffle, aggregate or join; nothing gathers a key whole.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PID = "_scan_pid"
+SLOT = "_scan_slot"
 RN = "_scan_rn"
 
 
@@ -28,7 +25,7 @@ def _sort_cols(order: list[str], reverse: bool) -> list[Column]:
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], lag: tuple[str, ...] = (),
                  ffill: tuple[str, ...] = (), reverse: bool = False,
-                 partitions: int | None = None) -> DataFrame:
+                 slot: Column | None = None) -> DataFrame:
     """Add, per row, values of the neighbouring row of the same key in ``order``.
 
     * ``prev_<c>`` for each ``c`` in ``lag``: value of ``c`` on the previous row of the
@@ -39,48 +36,42 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], lag: tuple[st
     * ``is_first``: no previous row in the key.
 
     ``order`` should make rows of a key distinct (append tie-breaking columns); nulls
-    sort first going forwards and last going backwards.
+    sort first going forwards and last going backwards.  ``slot`` is a whole number that
+    never falls as the first order column rises (default: its day); it should cut a large
+    key into many parts, as a task handles the rows of one (key, slot).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_cols(order, reverse)
-    # Both the local pass and the per-partition summary must see the same partition of
-    # every row, so the range-partitioned rows are persisted once and read twice (a
-    # recomputed block lands in the same partition: the range bounds are fixed).
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], *sort)
-              .withColumn(PID, F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    part = slot if slot is not None else F.unix_date(F.to_date(order[0]))
+    cut = df.withColumn(SLOT, F.coalesce(part.cast("long"), F.lit(-1 << 63)))
 
-    w = Window.partitionBy(*keys, PID).orderBy(*sort)
+    w = Window.partitionBy(*keys, SLOT).orderBy(*sort)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn(RN, F.row_number().over(w))
+    local = cut.withColumn(RN, F.row_number().over(w))
     for c in lag:
         local = local.withColumn(f"_lag_{c}", F.lag(c).over(w))
     for c in ffill:
         local = local.withColumn(f"_ff_{c}", F.last(c, ignorenulls=True).over(running))
 
-    # One summary row per (key, partition): the values at its last row in scan order.
+    # One summary row per (key, slot): the values at its last row in scan order.
     order_struct = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if reverse else F.max_by
     aggs = [pick(F.struct(*[F.col(c) for c in lag]), order_struct).alias("_last")] if lag else []
     for c in ffill:
         aggs.append(pick(F.col(c), F.when(F.col(c).isNotNull(), order_struct)).alias(f"_lastnn_{c}"))
     aggs.append(F.count(F.lit(1)).alias("_n"))
-    summary = ranged.groupBy(*keys, PID).agg(*aggs)
+    summary = cut.groupBy(*keys, SLOT).agg(*aggs)
 
-    # Carry into each (key, partition) what the partitions before it end with.  Range
-    # partitions follow the scan order (backwards too), and a key spans a run of
-    # neighbouring partitions, so this window holds at most one row per partition.
-    ws = Window.partitionBy(*keys).orderBy(PID)
+    # Carry into each slot what the slots before it end with: one row per (key, slot).
+    ws = Window.partitionBy(*keys).orderBy(F.col(SLOT).desc() if reverse else F.col(SLOT))
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     if lag:
         carry_cols.append(F.lag("_last").over(ws).alias("_carry"))
     for c in ffill:
         carry_cols.append(F.last(f"_lastnn_{c}", ignorenulls=True).over(before).alias(f"_carryff_{c}"))
-    carry = summary.select(*keys, PID, *carry_cols)
+    carry = summary.select(*keys, SLOT, *carry_cols)
 
-    out = local.join(carry, [*keys, PID], "left")
+    out = local.join(carry, [*keys, SLOT], "left")
     first_here = F.col(RN) == 1
     for c in lag:
         out = out.withColumn(f"prev_{c}", F.when(first_here, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}")))
@@ -90,6 +81,6 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], lag: tuple[st
         out = out.withColumn("is_first", first_here & F.col("_carry").isNull())
     else:
         out = out.withColumn("is_first", F.lit(None).cast("boolean"))
-    drop = [PID, RN, "_carry"] + [f"_lag_{c}" for c in lag] + [f"_ff_{c}" for c in ffill] + [
+    drop = [SLOT, RN, "_carry"] + [f"_lag_{c}" for c in lag] + [f"_ff_{c}" for c in ffill] + [
         f"_carryff_{c}" for c in ffill]
     return out.drop(*[d for d in drop if d in out.columns])

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import capture as cap
 from tidemark.operators.batch import key_state
+from tidemark.operators.history import open_versions
 from tidemark.sources.control import read_watermark
-from tidemark.sources.tables import KEY_SLICE_OF, Inputs
-from tidemark.spec import LoadSpec
+from tidemark.sources.tables import KEY_SLICE_OF, Inputs, read_table
+from tidemark.spec import LoadSpec, missing_columns
 
 # Batch time the jobs run at.
 BATCH_TS = "2026-07-02 00:00:00"
@@ -67,14 +68,16 @@ class EntityBatch:
         return cap.key_slice(self.keys_table, self.spec)
 
     def state(self, with_slice: bool = False, with_source: bool = False, open_only: bool = False) -> DataFrame:
-        from tidemark.operators.history import distinct_versions, open_versions
-
-        h = distinct_versions(self.history)
-        if open_only:
-            h = open_versions(h, self.spec)
+        h = open_versions(self.history, self.spec) if open_only else self.history
         src_keys = None
         if with_source:
             src_keys = cap.key_slice(self.source, self.spec)
         return key_state(h, self.mapped, self.spec,
                          key_slice=self.key_slice if with_slice else None,
-                         source_keys=src_keys, dedup_history=False)
+                         source_keys=src_keys)
+
+    def missing_columns(self) -> list[str]:
+        """Mapped or technical columns that the stored tables lack, by the files' own schemas."""
+        stored = [read_table(self.spark, self.inputs.folder, name, declared=False).schema
+                  for name in (self.spec.source_table, self.target)]
+        return missing_columns(self.spec, *stored)

@@ -10,7 +10,7 @@ from tidemark.operators import versions as vs
 from tidemark.operators.history import as_of, as_text, distinct_versions, is_live, live_versions, open_versions
 from tidemark.plans.batch_jobs import batch_history
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, HOLDINGS, EntityBatch
-from tidemark.sources.store import work_folder, write_snapshot
+from tidemark.sources.store import shared_folder, write_snapshot
 
 AS_OF = "2025-01-01 00:00:00"
 PERIOD_START = "2026-01-01 00:00:00"
@@ -24,11 +24,13 @@ def current_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_live(spark: SparkSession, folder: str) -> DataFrame:
-    """Live current accounts, written as a snapshot table that replaces the previous one."""
+    """Live current accounts, written as a snapshot table that replaces the previous one.
+
+    Consumers read it with ``read_snapshot`` from ``snapshots/current_live`` in the shared folder."""
     eb = EntityBatch(spark, folder, ACCOUNTS)
     spec = eb.spec
     rows = live_versions(eb.history, spec).select(*spec.mapped, spec.from_col)
-    return write_snapshot(rows, work_folder(spark, "current_live"))
+    return write_snapshot(rows, f"{shared_folder(spark).rstrip('/')}/snapshots/current_live")
 
 
 def current_live_holdings(spark: SparkSession, folder: str) -> DataFrame:

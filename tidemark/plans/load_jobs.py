@@ -22,7 +22,12 @@ def run_entity_batch(eb: EntityBatch, store: HistoryStore, batch_ts: _dt.datetim
                      commit: bool = True, with_summary: bool = False,
                      source: DataFrame | None = None, keys_table: DataFrame | None = None,
                      history: DataFrame | None = None, control: DataFrame | None = None) -> BatchOutcome:
-    """One committed batch of ``eb``'s target on ``store`` (inputs default to ``eb``'s tables)."""
+    """One committed batch of ``eb``'s target on ``store`` (inputs default to ``eb``'s tables).
+
+    Nothing is written when a stored table lacks a mapped column: reading with the declared
+    schema would fill it with nulls."""
+    if missing := eb.missing_columns():
+        raise ValueError(f"{eb.target}: mapped columns missing: {', '.join(missing)}")
     return load_batch(store, eb.spec,
                       source if source is not None else eb.source,
                       keys_table if keys_table is not None else eb.keys_table,
@@ -89,7 +94,7 @@ def current_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     current = open_state.where(bt.open_is_live(spec)).select(
         *k, *[F.col(f"t.{c}").alias(c) for c in spec.business])
     path = work_folder(spark, "current-accounts")
-    current = write_snapshot(current, path + "/v0")
+    current = write_snapshot(current, path)
 
     state = eb.state(with_slice=True)
     rows = bt.batch_rows(state, spec, BATCH_TS)
@@ -98,7 +103,7 @@ def current_snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     deletes = changes.where(F.col("kind") == "tombstone").select(*k)
     touched = upserts.select(*k).unionByName(deletes)
     merged = current.join(touched, k, "left_anti").unionByName(upserts)
-    return write_snapshot(merged, path + "/v1")
+    return write_snapshot(merged, path)
 
 
 def backfill_monthly_replay(spark: SparkSession, folder: str) -> DataFrame:

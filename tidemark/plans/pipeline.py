@@ -10,20 +10,20 @@ a second time.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.functions.core import change_ts
 from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
-from tidemark.operators.history import distinct_versions, is_open
+from tidemark.operators.history import is_open
 from tidemark.sources.control import FLOOR
 from tidemark.sources.store import HistoryStore, Pending
-from tidemark.spec import LoadSpec
+from tidemark.spec import LoadSpec, missing_columns
 
 
 @dataclass
@@ -34,14 +34,6 @@ class BatchOutcome:
     quarantine: DataFrame | None = None
 
 
-def missing_columns(spec: LoadSpec, source: StructType, history: StructType) -> list[str]:
-    """Mapped or technical columns absent from the source or the history schema."""
-    need_src = [s for _, s in spec.key_pairs + spec.business_pairs] + [spec.create_col, spec.update_col]
-    need_hist = list(spec.history_columns)
-    return ([f"source.{c}" for c in need_src if c not in source.fieldNames()]
-            + [f"history.{c}" for c in need_hist if c not in history.fieldNames()])
-
-
 def batch_id_of(batch_ts: _dt.datetime | str) -> str:
     if isinstance(batch_ts, _dt.datetime):
         return batch_ts.strftime("%Y-%m-%d %H:%M:%S")
@@ -80,22 +72,24 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
 
     # The new watermark is one scalar: the greatest change time staged, else the old one.
     high = staged.agg(F.max(change_ts(spec.update_col, spec.create_col)).alias("h")).collect()[0]["h"]
-    new_watermark = high if high is not None else (row["max_update_dt"] if row is not None else None)
+    # A look-back re-reads rows at or before the old one, so it never moves back.
+    stored = row["max_update_dt"] if row is not None else None
+    new_watermark = max((w for w in (high, stored) if w is not None), default=None)
 
-    h = distinct_versions(history) if first else history
     # The per-key state feeds both the history write and the summary: computed once.
-    state = bt.key_state(h, staged, spec, key_slice=slice_, dedup_history=False)
+    state = bt.key_state(history, staged, spec, key_slice=slice_, dedup_history=first)
     if with_summary:
         state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    kept, touched = bt.batch_parts(h, staged, slice_, spec, batch_ts, new_version_from,
-                                   dedup_history=False, close_gap=close_gap, state=state)
+    kept, touched = bt.batch_parts(history, staged, slice_, spec, batch_ts, new_version_from,
+                                   dedup_history=first, close_gap=close_gap, state=state)
     pending = store.write_history(target, kept if first else None, touched, is_open(spec),
                                   new_watermark, batch_id)
-    side = f"{store.root}/{target}/batches/{batch_id.replace(' ', 'T').replace(':', '')}"
+    # A folder of its own per attempt: a rerun never removes what an earlier one wrote.
+    side = f"{store.root}/{target}/batches/{batch_id.replace(' ', 'T').replace(':', '')}/{uuid.uuid4().hex}"
     quarantine = cap.quarantine(captured, spec)
-    quarantine.write.mode("overwrite").parquet(f"{side}/quarantine")
+    quarantine.write.parquet(f"{side}/quarantine")
     if with_summary:
-        bt.summary_of_state(state, captured, spec).write.mode("overwrite").parquet(f"{side}/summary")
+        bt.summary_of_state(state, captured, spec).write.parquet(f"{side}/summary")
         state.unpersist()
     if not commit:
         return BatchOutcome("written", history, pending, quarantine)

@@ -85,16 +85,26 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the folders ``v=<n>`` under ``path`` whose write completed."""
+    return sorted(int(name[2:]) for name in list_dirs(spark, path)
+                  if name.startswith("v=") and exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the snapshot table at ``path`` with ``rows`` and return the table as written."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    """Replace the snapshot at ``path`` with ``rows`` and return it as written.
 
+    Each snapshot is a new version under ``path``; :func:`read_snapshot` takes the newest
+    complete one, so jobs that still read the one before are not disturbed."""
+    tried = [int(name[2:]) for name in list_dirs(rows.sparkSession, path) if name.startswith("v=")]
+    new = f"{path}/v={max(tried, default=-1) + 1}"
+    rows.write.parquet(new)
+    return rows.sparkSession.read.parquet(new)
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshot that was last written to ``path``."""
+    return spark.read.parquet(f"{path}/v={_complete_versions(spark, path)[-1]}")
 
 
 @dataclass
@@ -106,6 +116,7 @@ class Pending:
     closed_path: str | None
     watermark: object
     batch_id: str
+    keeps: int | None = None  # closed segments of the committed state that stay (all)
 
 
 class HistoryStore:
@@ -120,15 +131,8 @@ class HistoryStore:
     def control_root(self) -> str:
         return f"{self.root}/_control"
 
-    def _committed_versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.control_root):
-            if name.startswith("v=") and exists(self.spark, f"{self.control_root}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
     def version(self) -> int:
-        v = self._committed_versions()
+        v = _complete_versions(self.spark, self.control_root)
         return v[-1] if v else -1
 
     def control(self) -> DataFrame:
@@ -187,12 +191,15 @@ class HistoryStore:
         rows = touched if kept_closed is None else kept_closed.unionByName(touched)
         # One write of the batch result, split into the open set and the closed segment
         # by a partition column, so the batch plan runs once.
-        rows.withColumn("_open", is_open).write.mode("errorifexists").partitionBy("_open").parquet(base)
+        rows.withColumn("_open", F.coalesce(is_open, F.lit(False))).write.mode("errorifexists").partitionBy("_open").parquet(base)
         open_path, closed_path = f"{base}/_open=true", f"{base}/_open=false"
         if not exists(self.spark, open_path):
             self.spark.createDataFrame([], touched.schema).write.parquet(open_path)
         if not exists(self.spark, closed_path):
-            closed_path = None
+            if self.committed(table):
+                closed_path = None
+            else:  # the first segment always stands for the history before any batch
+                self.spark.createDataFrame([], touched.schema).write.parquet(closed_path)
         return Pending(table, open_path, closed_path, watermark, batch_id)
 
     def commit(self, pending: Pending, expected_version: int) -> int:
@@ -203,7 +210,7 @@ class HistoryStore:
         old = self.control()
         prev = self.row(pending.table)
         batches = list(prev["applied_batches"] or []) if prev is not None else []
-        closed = list(prev["closed_paths"] or []) if prev is not None else []
+        closed = list(prev["closed_paths"] or [])[:pending.keeps] if prev is not None else []
         if pending.closed_path:
             closed.append(pending.closed_path)
         new_row = self.spark.createDataFrame(

@@ -2,14 +2,15 @@
 
 The file source records every file it has read in the query's checkpoint and the file
 sink commits each micro-batch once, so a stopped and restarted capture neither repeats
-nor skips rows.  The history apply runs the ordinary committed batch from
-``foreachBatch``; a micro-batch replayed after a failure carries the same id and is
-refused by the store.
+nor skips rows.  The history apply keeps every change it has captured and works out the
+open versions from all of them, so late files change the past as they should.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.functions.core import change_ts, ts
-from tidemark.operators.history import as_text
+from tidemark.operators.capture import capture, complete_key
+from tidemark.operators.changes import apply_changes
+from tidemark.operators.history import as_text, distinct_versions, is_open
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, EntityBatch
-from tidemark.plans.pipeline import load_batch
 from tidemark.sources.store import HistoryStore, is_dir, work_folder
 from tidemark.sources.tables import SCHEMAS
 
@@ -68,28 +70,56 @@ def streaming_capture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_stream(spark: SparkSession, eb: EntityBatch, store: HistoryStore, checkpoint_path: str,
-                 base_ts: _dt.datetime, files_per_trigger: int = 1) -> StreamingQuery:
-    """Apply every micro-batch of ``eb``'s source files to ``store`` as one history batch.
-
-    Micro-batch n runs at ``base_ts + n seconds``; its batch id makes a replay a no-op.
-    The key slice is the full key table as it stands when the micro-batch runs.
+                 batch_ts: _dt.datetime, files: str, files_per_trigger: int = 1000) -> StreamingQuery:
+    """Apply the files of ``eb``'s folder whose names match ``files`` to ``store``, one commit per
+    micro-batch.
+
+    Rows after the watermark stored before the stream are captured, whatever later files brought
+    first.  The result after the last file doesn't depend on their order or on ``files_per_trigger``.
+    A micro-batch rewrites the open versions and those the stream closed; the versions closed
+    before it stay where they are.  A micro-batch replayed after a failure is refused by its id.
     """
-    table = eb.spec.source_table
+    spec, target = eb.spec, eb.spec.target_table
+    log = f"{store.root}/{target}/changes"
 
     def apply(micro: DataFrame, batch_id: int) -> None:
-        load_batch(store, eb.spec, micro, eb.keys_table, eb.history, eb.inputs.load_control,
-                   base_ts + _dt.timedelta(seconds=batch_id))
-
-    stream = source_stream(spark, eb.inputs.folder, f"{table}*.parquet", SCHEMAS[table], files_per_trigger)
+        store.initialise(eb.inputs.load_control)
+        if not store.committed(target):
+            before = store.write_history(target, None, distinct_versions(eb.history).select(*spec.history_columns), is_open(spec),
+                                         eb.watermark, "before the stream")
+            store.commit(before, store.version())
+        name = f"micro-batch {batch_id}"
+        if store.applied(target, name):
+            return
+        version = store.version()
+        # A repeated change has no effect, so an attempt that stopped half-way may leave its rows.
+        capture(micro, eb.watermark, None, spec.update_col, spec.create_col).write.parquet(f"{log}/{batch_id}-{uuid.uuid4().hex}")
+        changes = spark.read.schema(micro.schema).parquet(f"{log}/*")
+        latest = changes.where(complete_key(spec.source_keys)).agg(F.max(change_ts(spec.update_col, spec.create_col))).first()[0]
+        rows = apply_changes(eb.history, changes, eb.key_slice, spec, batch_ts)
+        pending = store.write_history(target, None, rows, is_open(spec), max(latest or eb.watermark, eb.watermark), name)
+        store.commit(replace(pending, keeps=1), version)
+
+    stream = source_stream(spark, eb.inputs.folder, files, SCHEMAS[spec.source_table], files_per_trigger)
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True).start())
 
 
-def streaming_history_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """The account history after applying each source micro-batch as one batch."""
+def _applied(spark: SparkSession, folder: str, files: tuple[str, ...]) -> DataFrame:
     eb = EntityBatch(spark, folder, ACCOUNTS)
     run = work_folder(spark, "account-stream-apply")
     store = HistoryStore(spark, f"{run}/store")
-    q = apply_stream(spark, eb, store, f"{run}/checkpoint", _dt.datetime.fromisoformat(BATCH_TS))
-    q.awaitTermination()
+    for names in files:  # a further start finds only files that came since
+        apply_stream(spark, eb, store, f"{run}/checkpoint", _dt.datetime.fromisoformat(BATCH_TS), names, 1).awaitTermination()
     return as_text(store.history(eb.spec.target_table, eb.history), eb.spec)
+
+
+def streaming_history_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history after the source table arrived as a stream of files."""
+    return _applied(spark, folder, ("acct_source*.parquet",))
+
+
+def streaming_history_apply_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history after three delivered change files, one micro-batch each, with a stop
+    after the first start."""
+    return _applied(spark, folder, ("acct_changes_*.parquet",) * 2)

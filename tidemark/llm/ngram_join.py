@@ -37,7 +37,7 @@ CELL_BITS, RANGES = 27, 256
 TREE = 256
 #: Documents per shingle that the others are compared with, round by round, before all remaining
 #: pairs are compared.  Later rounds concern only what earlier ones left unconnected.
-HUBS = (1, 1, 8, 32)
+HUBS = (1, 16)
 _TEXT_BYTES = 2 << 20
 
 _M1, _M2, _STEP = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), 0x9E3779B97F4A7C15

@@ -12,8 +12,10 @@ until it commits:
 
 Readers take the newest control version whose write completed (Spark's ``_SUCCESS``
 marker).  A batch that stops between 1 and 2 leaves an unreferenced folder and the old
-state fully visible; running it again starts from the old watermark.  Two writers racing
-for the same control version collide on the folder name and the later one fails.
+state fully visible; running it again starts from the old watermark.
+
+A store takes one writer at a time.  A writer that finds a newer version than it started from
+fails, but two that check at the same moment can both commit; schedule loads so that they don't.
 
 Only control rows (one per target) are read on the driver; history rows never are.
 """
@@ -153,8 +155,7 @@ class HistoryStore:
         self._write_control(seeded, 0)
 
     def _write_control(self, rows: DataFrame, version: int) -> None:
-        # Few rows (one per target): one file, written with errorifexists so that two
-        # writers of the same version cannot both succeed.
+        # Few rows (one per target): one file.
         rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.control_root}/v={version}")
 
     def row(self, table: str):

@@ -61,6 +61,8 @@ JOBS = {
     "history_compaction": history_jobs.history_compaction,
     "history_repair_open_versions": history_jobs.history_repair_open_versions,
     "history_diff_two_times": history_jobs.history_diff_two_times,
+    "monthly_branch_exposure": history_jobs.monthly_branch_exposure,
+    "events_with_account_version": history_jobs.events_with_account_version,
     "positions_by_book": history_jobs.positions_by_book,
     "key_profile": quality_jobs.key_profile,
     "late_changes_missed": quality_jobs.late_changes_missed,

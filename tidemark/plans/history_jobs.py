@@ -6,15 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import in_force
 from tidemark.operators import versions as vs
 from tidemark.operators.history import as_of, as_text, distinct_versions, is_live, live_versions, open_versions
 from tidemark.plans.batch_jobs import batch_history
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, HOLDINGS, EntityBatch
 from tidemark.sources.store import shared_folder, write_snapshot
+from tidemark.sources.tables import read_table
 
 AS_OF = "2025-01-01 00:00:00"
 PERIOD_START = "2026-01-01 00:00:00"
 PERIOD_END = "2026-07-01 00:00:00"
+FIRST_MONTH, LAST_MONTH = "2015-02-01", "2026-07-01"
+#: Account of user 0; the accounts of the other users follow.
+FIRST_ACCOUNT = 100_000_000
 
 
 def current_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +137,20 @@ def history_invariants_holdings_after_batch(spark: SparkSession, folder: str) ->
     """Invariant violations of the holding history a batch produces."""
     eb = EntityBatch(spark, folder, HOLDINGS)
     return vs.invariants(batch_history(eb, batch_ts=BATCH_TS), eb.spec)
+
+
+def monthly_branch_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Live accounts and their total credit limit per branch at the start of every month."""
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    live = in_force.at_month_starts(eb.history, eb.spec, FIRST_MONTH, LAST_MONTH, ["branch_code", "credit_limit"])
+    return live.groupBy("month", "branch_code").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("credit_limit").alias("credit_limit"))
+
+
+def events_with_account_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with the attributes that its user's account had at the time of the event."""
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    events = read_table(spark, folder, "events").select(
+        "event_id", F.col("ts").cast("timestamp_ntz").alias("ts"), "value",
+        (F.col("user_id") + FIRST_ACCOUNT).cast("long").alias("account_id"))
+    return in_force.with_version(events, eb.history, eb.spec, "ts", ["branch_code", "status", "tier", "credit_limit"])

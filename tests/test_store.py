@@ -4,6 +4,8 @@ id is applied once, later batches append closed segments and replace the open se
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 
@@ -11,7 +13,7 @@ from tidemark.operators import batch as bt
 from tidemark.plans.context import ACCOUNTS, EntityBatch
 from tidemark.plans.load_jobs import run_entity_batch
 from tidemark.plans.pipeline import load_batch
-from tidemark.sources.store import HistoryStore, read_snapshot, write_snapshot
+from tidemark.sources.store import HistoryStore, Pending, create_new, read_snapshot, work_folder, write_snapshot
 from tests.test_batch_rules import HIST, SLICE, SPEC, history, key_slice
 
 SOURCE = "k long, v string, x double, create_dt timestamp_ntz, update_dt timestamp_ntz"
@@ -110,3 +112,30 @@ def test_load_refuses_a_stored_table_without_a_mapped_column(spark, sf0001, tabl
     with pytest.raises(ValueError, match=column):
         run_entity_batch(EntityBatch(spark, folder, ACCOUNTS), store)
     assert store.version() == -1 and not os.path.exists(store.root)
+
+
+def test_one_of_two_simultaneous_writers_commits(spark):
+    store = HistoryStore(spark, work_folder(spark, "race"))
+    store.initialise(spark.createDataFrame([("t", None), ("other", dt.datetime(2026, 6, 1))], CONTROL))
+    for turn in range(4):
+        version, together = store.version(), Barrier(2)
+
+        def commit(writer):
+            together.wait()
+            try:
+                return store.commit(Pending("t", f"open-{writer}", None, None, f"{turn}-{writer}"), version)
+            except RuntimeError as e:
+                return str(e)
+
+        with ThreadPoolExecutor(2) as pool:
+            said = list(pool.map(commit, "ab"))
+        winner = said.index(version + 1)
+        assert "another writer committed" in said[1 - winner]
+        assert sorted(r["table_name"] for r in store.control().collect()) == ["other", "t"]
+        assert store.row("t")["applied_batches"][turn:] == [f"{turn}-{'ab'[winner]}"]
+
+
+def test_a_file_is_created_once(spark):
+    path = f"{work_folder(spark, 'once')}/v=0"
+    assert create_new(spark, path, "first") and not create_new(spark, path, "second")
+    assert [r["value"] for r in spark.read.text(path).collect()] == ["first"]

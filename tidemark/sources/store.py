@@ -10,12 +10,13 @@ until it commits:
 2. a new version of the control table is written; it names, per target, the watermark,
    the open-set folder, the closed segments and the batch ids already applied.
 
-Readers take the newest control version whose write completed (Spark's ``_SUCCESS``
-marker).  A batch that stops between 1 and 2 leaves an unreferenced folder and the old
-state fully visible; running it again starts from the old watermark.
-
-A store takes one writer at a time.  A writer that finds a newer version than it started from
-fails, but two that check at the same moment can both commit; schedule loads so that they don't.
+A version is one small file ``v=<n>`` that names the folder with its control rows.  The file is
+created only if it doesn't exist yet, which the file system decides in one step, so of two
+writers that started from the same version one commits and the other fails.  HDFS, local disks
+and object stores with conditional writes do so; on others, schedule one writer at a time.
+A batch that stops between 1 and 2 leaves unreferenced folders and the old state fully visible;
+running it again starts from the old watermark.  A writer that dies while it writes that file
+may leave it empty: readers keep the version before, and the file has to be deleted by hand.
 
 Only control rows (one per target) are read on the driver; history rows never are.
 """
@@ -26,6 +27,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
@@ -62,6 +64,30 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a file with one line of text; False, changing nothing, if there is one already."""
+    p, fs = _jpath(spark, path)
+    fs.mkdirs(p.getParent())
+    if fs.getUri().getScheme() == "file":  # Hadoop's own local files are checked first, then created
+        try:
+            with open(p.toUri().getPath(), "x") as f:
+                f.write(text)
+        except FileExistsError:
+            return False
+        return True
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+        out.write(bytearray(text.encode()))
+        out.close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
@@ -134,15 +160,24 @@ class HistoryStore:
         return f"{self.root}/_control"
 
     def version(self) -> int:
-        v = _complete_versions(self.spark, self.control_root)
-        return v[-1] if v else -1
+        """The newest committed version, -1 before the first.  A file without content is being written."""
+        p, fs = _jpath(self.spark, self.control_root)
+        files = fs.listStatus(p) if fs.exists(p) else []
+        return max((int(f.getPath().getName()[2:]) for f in files
+                    if f.isFile() and f.getLen() and f.getPath().getName().startswith("v=")), default=-1)
 
     def control(self) -> DataFrame:
         """The committed control table (empty before the first commit)."""
         v = self.version()
         if v < 0:
             return self.spark.createDataFrame([], CONTROL_SCHEMA)
-        return self.spark.read.schema(CONTROL_SCHEMA).parquet(f"{self.control_root}/v={v}")
+        p, fs = _jpath(self.spark, f"{self.control_root}/v={v}")
+        file = fs.open(p)
+        try:
+            rows = file.readLine()
+        finally:
+            file.close()
+        return self.spark.read.schema(CONTROL_SCHEMA).parquet(f"{self.control_root}/{rows}")
 
     def initialise(self, control: DataFrame) -> None:
         """First commit: seed the store from an existing control table (name, watermark)."""
@@ -152,11 +187,13 @@ class HistoryStore:
             "table_name", "max_update_dt", F.lit(None).cast("string").alias("open_path"),
             F.lit(None).cast(ArrayType(StringType(), False)).alias("closed_paths"),
             F.lit(None).cast(ArrayType(StringType(), False)).alias("applied_batches"))
-        self._write_control(seeded, 0)
+        self._publish(seeded, 0)  # another writer may have seeded it meanwhile
 
-    def _write_control(self, rows: DataFrame, version: int) -> None:
-        # Few rows (one per target): one file.
-        rows.coalesce(1).write.mode("errorifexists").parquet(f"{self.control_root}/v={version}")
+    def _publish(self, rows: DataFrame, version: int) -> bool:
+        """Write control rows and make them ``version``, unless another writer has made it."""
+        name = f"rows-{uuid.uuid4().hex}"
+        rows.coalesce(1).write.parquet(f"{self.control_root}/{name}")  # one row per target
+        return create_new(self.spark, f"{self.control_root}/v={version}", name)
 
     def row(self, table: str):
         """The committed control row of ``table`` (or None): at most one row to the driver."""
@@ -205,9 +242,9 @@ class HistoryStore:
 
     def commit(self, pending: Pending, expected_version: int) -> int:
         """Step 2: publish the history and its watermark in one new control version."""
-        current = self.version()
-        if current != expected_version:
-            raise RuntimeError(f"{pending.table}: store moved from version {expected_version} to {current}")
+        moved = f"{pending.table}: another writer committed after version {expected_version}"
+        if self.version() != expected_version:
+            raise RuntimeError(moved)
         old = self.control()
         prev = self.row(pending.table)
         batches = list(prev["applied_batches"] or []) if prev is not None else []
@@ -218,8 +255,9 @@ class HistoryStore:
             [(pending.table, pending.watermark, pending.open_path, closed, batches + [pending.batch_id])],
             CONTROL_SCHEMA)
         rows = old.where(F.col("table_name") != pending.table).unionByName(new_row)
-        self._write_control(rows, current + 1)
-        return current + 1
+        if not self._publish(rows, expected_version + 1):
+            raise RuntimeError(moved)
+        return expected_version + 1
 
     def watermarks(self) -> DataFrame:
         """The committed control table in the input form (table_name, max_update_dt)."""

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, cap_filters, language, mixing, ngram_join, pivot_index, quality, token_files, url_rules
+from tidemark.llm import byte_bpe, cap_filters, language, mixing, ngram_join, phrase_trie, pivot_index, quality, sharded_lloyd, suffix_tree_lm, token_files, url_rules
 from tidemark.sources.store import work_folder
 
 #: Host and path of a URL, and what the rule says of them.
@@ -104,3 +104,21 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     main = F.get("languages", F.lit(0))
     return found.select("doc_id", "held_out", F.coalesce(main["lang"], F.lit(language.UNDETERMINED)).alias("lang_pred"),
                         F.coalesce(F.least(main["share"], F.lit(1.0)), F.lit(0.0)).alias("score"), "languages")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with the nearest of 40 centroids after five rounds."""
+    return sharded_lloyd.cluster(table(spark, folder, "embeddings"), k=40, rounds=5, seed=2)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language, counted over all documents."""
+    return phrase_trie.collocations(table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by a model that never saw a fifth of them."""
+    docs = table(spark, folder, "documents")
+    unseen = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return suffix_tree_lm.score_texts(docs, docs.where(~unseen)).select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known",
+                                                                       "train_tokens", "base_score", "score")

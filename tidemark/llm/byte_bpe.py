@@ -3,8 +3,8 @@
 A text is split by the tokenizer's pattern and each piece is merged on its own: always the
 leftmost pair of lowest rank.  A segment tree over the byte positions of the piece holds
 that minimum, so a merge costs a few updates of logarithmic depth and a piece of a million
-letters stays affordable.  Short pieces, nearly all, are merged many at a time.  Pieces repeat, so a worker remembers what it has merged, up to a
-fixed number of entries.
+letters stays affordable.  Short pieces, nearly all, are merged many at a time.  Pieces repeat, so
+a worker remembers what it has merged, up to a fixed number of entries.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Entries a worker remembers before it forgets those it doesn't need just then.
+REMEMBERED = 250_000
 #: With fewer new pieces than this, merging them one by one is faster than together.
 FEW = 64
 _NONE = 1 << 60
@@ -152,6 +152,11 @@ def cut_at_spaces(text: str) -> list[str] | None:
     return None if _INNER_SPACE.search(text) else text.split(" ")
 
 
+def _still_used(memory: dict[str, bytes], seen: set[str]) -> dict[str, bytes]:
+    """What is remembered of ``seen``: mostly the frequent parts."""
+    return {part: memory[part] for part in seen if part in memory}
+
+
 class PartEncoder:
     """Encodes texts part by part and remembers the parts; subclasses encode whole texts.
 
@@ -184,10 +189,9 @@ class PartEncoder:
         """Serialized ids of each text; an empty text has none."""
         cut = [cut_at_spaces(t) for t in texts]
         seen = set(chain.from_iterable(c[1:] for c in cut if c))
-        new = seen - self.spaced.keys()
-        if len(self.spaced) + len(new) > self.most:
-            self.spaced, new = {}, seen
-        self._learn_parts(list(new))
+        if len(self.spaced) + len(seen) > self.most:
+            self.spaced = _still_used(self.spaced, seen)
+        self._learn_parts([part for part in seen if part not in self.spaced])
         heads = self.encode_whole([t if c is None else c[0] for t, c in zip(texts, cut)])
         return [b"".join(chain((head,), map(self.spaced.__getitem__, c[1:]))) if c else head
                 for head, c in zip(heads, cut)]
@@ -213,11 +217,10 @@ class BytePairs(PartEncoder):
     def learn(self, pieces: Iterable[str]) -> None:
         """See to it that ``self.pieces`` has the serialized ids of all ``pieces``."""
         seen = set(pieces)
-        new = seen - self.pieces.keys()
-        if len(self.pieces) + len(new) > self.most:
-            self.pieces, new = {}, seen
+        if len(self.pieces) + len(seen) > self.most:
+            self.pieces = _still_used(self.pieces, seen)
         by_width: dict[int, list[str]] = {}
-        for piece in new:
+        for piece in [p for p in seen if p not in self.pieces]:
             raw = piece.encode()
             if raw in self.ranks:
                 self.pieces[piece] = self.ranks[raw].to_bytes(4, "little")

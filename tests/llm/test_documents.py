@@ -57,8 +57,8 @@ def test_bpe_equals_library_and_round_trips(spark, ranks, reference):
 def test_token_table_holds_every_document_in_order(spark, tmp_path):
     file = jobs.tokenizer_path("byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
-    texts = dict(enumerate(odd_texts(200, seed=3)))
+    named = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y  <|endoftext|> z"]  # as any text may read
+    texts = dict(enumerate(odd_texts(200, seed=3) + named))
     docs = documents(spark, [(i * 3, t) for i, t in texts.items()] + [(None, "no id")])
     path = str(tmp_path / "tokens")
     token_files.write_tokens(docs.repartition(5), file, path)
@@ -216,6 +216,24 @@ def test_language_of_held_out_documents(spark, sf001):
     assert language.learn(odd.limit(0)).mixture("some text") == []
 
 
+def test_languages_of_long_texts_and_of_repeated_ones_are_learned(spark):
+    text = {"de": "der hund und die katze schlafen nicht ", "es": "el perro y la gata no duermen ", "en": "the dog and the cat do not sleep "}
+    rows = [("de", text["de"] * 2000)] + [("es", text["es"])] * 3000 + [("en", text["en"] + str(i)) for i in range(50)] + [("fr", None), (None, "x")]
+    profiles = language.learn(spark.createDataFrame(rows, "lang string, text string"))
+    assert profiles.names == ("de", "en", "es")
+    assert [profiles.mixture(t)[0][0] for t in text.values()] == list(text)
+
+
+def test_token_table_digests(spark, sf0001):
+    plain = Tokenizer.from_file(jobs.tokenizer_path("byte_bpe_50k.json"))
+    at = 0
+    texts = {r["doc_id"]: r["text"] for r in jobs.table(spark, sf0001, "documents").collect()}
+    for r in sorted(jobs.token_table(spark, sf0001).collect()):
+        ids = plain.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids + [0]
+        assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        at += len(ids)
+
+
 def test_digests_of_document_tokens(spark, sf0001, reference):
     texts = {r["doc_id"]: r["text"] for r in jobs.table(spark, sf0001, "documents").collect()}
     for r in jobs.document_tokens(spark, sf0001).collect():

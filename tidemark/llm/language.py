@@ -16,8 +16,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Documents of each language that profiles are learned from, about, and the longest of them.
-SAMPLE_DOCS, SAMPLE_CHARS = 1500, 20_000
 UNDETERMINED = "und"
 CELLS = 1 << 15
 STEPS = 8
@@ -75,30 +73,29 @@ def _proportions(p: np.ndarray, counts: np.ndarray, share: np.ndarray) -> np.nda
     return share
 
 
-def learn(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Profiles:
-    """Profiles of every language named in ``docs`` (text, lang).
+def learn(docs: DataFrame) -> Profiles:
+    """Profiles of every language named in ``docs`` (text, lang), from all its texts.
 
-    Rows with a null text or language are left out.  A language is learned from about
-    ``sample_docs`` documents of at most ``SAMPLE_CHARS`` characters, chosen by a hash of the text.
+    Rows with a null or empty text, or a null language, are left out.  A task sends one row per
+    language and trigram cell, however many texts it has read.
     """
-    usable = docs.select("text", "lang").where("lang is not null and length(text) > 0").where(
-        F.length("text") <= SAMPLE_CHARS)
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not sizes:
-        return Profiles((), np.zeros((CELLS, 0)))
-    share = F.element_at(F.create_map(*[F.lit(v) for k, c in sizes.items() for v in (k, min(1.0, sample_docs / c))]), F.col("lang"))
-
-    def count(g: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(CELLS)
-        for text in g["text"]:
-            cells, counts = trigrams(text)
-            total[cells] += counts
-        return pd.DataFrame({"lang": [g["lang"].iloc[0]], "counts": [total]})
-
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = sorted(chosen.groupBy("lang").applyInPandas(count, "lang string, counts array<double>").collect())
-    counts = np.array([r["counts"] for r in rows]).T + 0.5
-    return Profiles(tuple(r["lang"] for r in rows), counts / counts.sum(axis=0))
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for text, lang in zip(batch["text"], batch["lang"]):
+                cells, counts = trigrams(text)
+                totals.setdefault(lang, np.zeros(CELLS))[cells] += counts
+        for lang, total in totals.items():
+            cells = np.append(np.flatnonzero(total), -1)  # the last one tells of a language without trigrams
+            yield pd.DataFrame({"lang": lang, "cell": cells, "n": np.append(total[cells[:-1]], 0)})
+
+    usable = docs.select("text", "lang").where("lang is not null and length(text) > 0")
+    found = usable.mapInPandas(count, "lang string, cell int, n double").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
+    names = sorted(set(found["lang"].to_pylist()))
+    counts = np.full((CELLS + 1, len(names)), 0.5)
+    if names:
+        counts[found["cell"].to_numpy(), np.searchsorted(names, found["lang"].to_pylist())] += found["n"].to_numpy()
+    return Profiles(tuple(names), counts[:-1] / counts[:-1].sum(axis=0))
 
 
 def identifier(profiles: Profiles):

@@ -132,7 +132,7 @@ def count_levels(docs: DataFrame) -> np.ndarray:
 
         for _, texts in _text_slices(batches):
             held += [_cell(s) for s in shingle_sets(texts)]
-            if sum(map(len, held)) > 4_000_000:
+            if sum(map(len, held)) > 1_000_000:
                 yield send()
                 held.clear()
         if held:
@@ -305,6 +305,7 @@ def near_documents(docs: DataFrame) -> DataFrame:
     # Only documents that share such an element are compared, so only their texts are read again.
     wanted = settle(met.select("doc_id").distinct(), "join-wanted")
     known = settle(_sets(docs.join(wanted, "doc_id", "left_semi"), levels).dropDuplicates(["digest"]), "join-sets")
+    levels.destroy()  # everything that reads it is written
     links, roots = None, None
     labelled = met.withColumn("root", F.col("digest"))
     for turn, hubs in enumerate([*HUBS, None]):

@@ -5,11 +5,12 @@ serialized id arrays and every document is compressed with it, apart from the ot
 shard keeps up to ``SHARD_BYTES`` of frames with the ids, lengths and end offsets of its
 documents, so one document is read by slicing, without touching its neighbours.
 
-A token table is a folder with two Parquet tables, which Spark reads and writes in any store:
+A token table is a folder with three Parquet tables, which Spark reads and writes in any store:
 
 * ``dictionary``: hash (SHA-256 of the bytes) and bytes of the dictionary;
-* ``shards``: first_doc and last_doc; start, the number of ids before the shard;
-  dictionary_hash; doc_ids, n_tokens, frame_ends (arrays in document order) and frames.
+* ``shards``: first_doc, last_doc and part, which name the shard; dictionary_hash; doc_ids, n_tokens,
+  frame_ends (arrays in document order) and frames;
+* ``starts``: for each shard (first_doc, part) the number of ids before it.
 
 Documents are in ascending doc_id order.  Ids are little-endian unsigned 32-bit integers.
 """
@@ -47,7 +48,6 @@ class FileTokenizer(PartEncoder):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():  # byte-level tokens are written with a character per byte
@@ -139,15 +139,12 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, bytearray(dictionary))], "hash string, bytes binary").write.parquet(f"{path}/dictionary")
     frames = settle(_frames(docs, tokenizer_file, dictionary), "token-frames")
-    packed = settle(frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame")
-                    .mapInPandas(_shards, _SHARD), "token-shards")
+    (frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame").mapInPandas(_shards, _SHARD)
+     .withColumn("dictionary_hash", F.lit(name)).write.parquet(f"{path}/shards"))
     # One small row per shard: the running sum that gives each shard its start.
     order = Window.orderBy("first_doc", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = packed.select(F.col("first_doc").alias("of_doc"), F.col("part").alias("of_part"),
-                           F.coalesce(F.sum("total").over(order), F.lit(0)).alias("start"))
-    packed.join(starts, F.col("first_doc").eqNullSafe(F.col("of_doc")) & (F.col("part") == F.col("of_part"))).select(
-        "first_doc", "last_doc", "start", F.lit(name).alias("dictionary_hash"), "doc_ids", "n_tokens",
-        "frame_ends", "frames").write.parquet(f"{path}/shards")
+    spark.read.parquet(f"{path}/shards").select(
+        "first_doc", "part", F.coalesce(F.sum("total").over(order), F.lit(0)).alias("start")).write.parquet(f"{path}/starts")
 
 
 def read_tokens(spark: SparkSession, path: str, doc_ids: tuple[int, int] | None = None) -> DataFrame:
@@ -180,5 +177,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: tuple[int, int] | None
                          pa.array([unpack(view[ends[i - 1] if i else 0:ends[i]]) for i in some], pa.binary())],
                         names=["doc_id", "start", "ids"])
 
-    return shards.select("start", "dictionary_hash", "doc_ids", "n_tokens", "frame_ends", "frames").mapInArrow(
+    starts = spark.read.parquet(f"{path}/starts").select(F.col("first_doc").alias("of_doc"), F.col("part").alias("of_part"), "start")
+    placed = shards.join(starts, F.col("first_doc").eqNullSafe(F.col("of_doc")) & (F.col("part") == F.col("of_part")))
+    return placed.select("start", "dictionary_hash", "doc_ids", "n_tokens", "frame_ends", "frames").mapInArrow(
         run, "doc_id long, start long, ids binary")

@@ -5,9 +5,11 @@ containers of what follows, and a container that grows too large bursts into a f
 the trie is full, its largest subtrees leave as sorted runs of (phrase, count), which Spark adds up
 in partitions of a common prefix.
 
-A phrase is no more frequent than any part of it.  So words are counted first, then pairs of
-frequent words, then longer runs in which every pair is frequent.  What is frequent reaches the tasks
-as a bit table of fixed size: when it fills up, more phrases are counted than need be, none is lost.
+A phrase is no more frequent than any part of it.  So words are counted first.  Then pairs and
+triples of frequent words are counted by their hash alone, which is cheap and tells nearly all the
+rare ones apart; tries hold only runs in which every pair and triple passes.  What is frequent
+reaches the tasks as bit tables of fixed size: when one fills up, more phrases are counted than need
+be, none is lost.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -27,8 +30,8 @@ from tidemark.llm.shared import ODD_64, settle
 BURST, ENTRIES, WORDS = 512, 500_000, 400_000
 #: Characters of text whose words are looked up together.
 TOGETHER = 1_000_000
-#: The table of frequent phrases has 2**TABLE bits.
-TABLE = 27
+#: A table of frequent phrases has 2**TABLE bits, added up in so many ranges; hashes sent together.
+TABLE, RANGES, HASHES = 27, 256, 4_000_000
 #: Stands between texts and pieces; no UTF-8 text holds this byte.
 BREAK = b"\xff"
 #: How the end of a text reads in a phrase; no word holds it.
@@ -93,7 +96,7 @@ class Node:
 
 
 class Frequent:
-    """A bit table of hashed phrases, words or pairs: says yes to all it was made from, and to few others."""
+    """A bit table of hashed phrases: says yes to all that are frequent, and to few others."""
 
     def __init__(self, bits: np.ndarray) -> None:
         self.bits = bits
@@ -107,29 +110,50 @@ class Frequent:
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
     @staticmethod
-    def of(phrases: DataFrame) -> "Frequent":
-        """The table of (lang, phrase) rows that are single words or pairs, made by the tasks."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits = np.zeros(1 << TABLE - 6, np.uint64)
-            for b in batches:
-                codes = []
-                for lang, phrase in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                    seed = xxhash.xxh64_intdigest(lang.encode())
-                    words = [xxhash.xxh64_intdigest(BREAK if w == END else w.encode(), seed) for w in phrase.split(" ")]
-                    codes.append(words)
-                c = np.array(codes, np.uint64).reshape(len(codes), -1)
-                at = (c[:, 0] if c.shape[1] == 1 else pair_code(c[:, 0], c[:, 1])) >> np.uint64(64 - TABLE)
-                np.bitwise_or.at(bits, at >> np.uint64(6), np.uint64(1) << (at & np.uint64(63)))
-            slots = np.flatnonzero(bits)
-            for i in range(0, len(slots), 100_000):
-                some = slots[i:i + 100_000]
-                yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(bits[some].view(np.int64))], names=["slot", "bits"])
-
-        found = phrases.select("lang", "phrase").mapInArrow(run, "slot int, bits long").groupBy("slot").agg(
-            F.bit_or("bits").alias("bits")).toArrow()
-        bits = np.zeros(1 << TABLE - 6, np.uint64)
-        bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-        return Frequent(bits)
+    def of(hashes: DataFrame, least: int) -> "Frequent":
+        """The table of all hashes counted at least ``least`` times in rows of :func:`_sent`."""
+        width = (1 << TABLE) // RANGES
+
+        def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            part, sums = None, np.zeros(width, np.int64)
+            bits = lambda: pd.DataFrame({"part": [part], "bits": [np.packbits(sums >= least, bitorder="little").tobytes()]})
+            for batch in batches:
+                for row in batch.itertuples(index=False):
+                    if row.part != part:
+                        if part is not None:
+                            yield bits()
+                        part, sums = row.part, np.zeros(width, np.int64)
+                    sums[np.cumsum(_numbers(row.steps))] += _numbers(row.counts)
+            if part is not None:
+                yield bits()
+
+        table = np.zeros((RANGES, width // 8), np.uint8)
+        for row in hashes.repartition("part").sortWithinPartitions("part").mapInPandas(total, "part int, bits binary").collect():
+            table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+        return Frequent(table.ravel().view(np.uint64))
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their first bytes together, then the second, and so on: small ones compress well."""
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _numbers(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.int64)
+
+
+def _sent(codes: list[np.ndarray]) -> pa.RecordBatch:
+    """(part, steps, counts): hashes by range of the table, each place as the step from the one before."""
+    at, n = np.unique((np.concatenate(codes) >> np.uint64(64 - TABLE)).astype(np.uint32), return_counts=True)
+    width = (1 << TABLE) // RANGES
+    cuts = np.searchsorted(at, np.arange(RANGES + 1) * width)
+    some = [(r, slice(a, b)) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return pa.RecordBatch.from_arrays([
+        pa.array([r for r, _ in some], pa.int32()), pa.array([_planes(np.diff(at[s], prepend=np.uint32(r * width))) for r, s in some], pa.binary()),
+        pa.array([_planes(n[s]) for _, s in some], pa.binary())], names=["part", "steps", "counts"])
+
+
+_SENT = "part int, steps binary, counts binary"
 
 
 def pair_code(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -137,16 +161,18 @@ def pair_code(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a ^ (a >> np.uint64(29))) * np.uint64(ODD_64) + b) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Numbers for the words of one language; 0 for words that aren't frequent."""
 
-    def __init__(self, lang: str, words: Frequent | None) -> None:
+    def __init__(self, lang: str, frequent: Frequent | None, ends: bool) -> None:
         super().__init__()
-        self.seed, self.frequent = xxhash.xxh64_intdigest(lang.encode()), words
+        self.seed, self.frequent = xxhash.xxh64_intdigest(lang.encode()), frequent
         self.words, self.codes = [b""], [0]
+        if not ends:
+            self[BREAK] = 0
 
     def __missing__(self, word: bytes) -> int:
-        code = xxhash.xxh64_intdigest(word, self.seed)
+        code = xxhash.xxh64_intdigest(word, self.seed) if self.frequent else 0
         number = 0
         if self.frequent is None or code in self.frequent:
             number = len(self.words)
@@ -155,44 +181,71 @@ class _Numbers(dict):
         self[word] = number
         return number
 
+    def read(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+    def pairs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a phrase goes on to the next word, the hashes of those pairs, and of all words."""
+        at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0) & (ids[:-1] != self.get(BREAK, 0)))
+        codes = np.array(self.codes, np.uint64)[ids]
+        return at, pair_code(codes[at], codes[at + 1]), codes
+
+
+def triples(at: np.ndarray, pairs: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two pairs follow on one another, as places in ``at``, and the hashes of those triples."""
+    two = np.flatnonzero(at[1:] == at[:-1] + 1)
+    return two, pair_code(pairs[two], codes[at[two] + 2])
+
 
 class PhraseCounter:
     """Counts the phrases of ``shortest`` to ``longest`` words in the texts of one language."""
 
-    def __init__(self, lang: str, shortest: int, longest: int, ends: bool, words: Frequent | None, pairs: Frequent | None) -> None:
+    def __init__(self, lang: str, shortest: int, longest: int, ends: bool, words: Frequent | None, runs: Frequent | None) -> None:
         self.lang, self.shortest, self.longest, self.ends = lang, shortest, longest, ends
-        self.frequent, self.pairs = words, pairs
+        self.frequent, self.runs = words, runs
         self._start()
 
     def _start(self) -> None:
-        self.numbers = _Numbers(self.lang, self.frequent)
-        if not self.ends:
-            self.numbers[BREAK] = 0
+        self.numbers = Numbers(self.lang, self.frequent, self.ends)
         self.subtrees: dict[int, Node] = {}
         self.sizes: Counter = Counter()
 
     def add(self, words: list[bytes]) -> None:
-        """Count every run of ``words`` that no break and no rare word or pair cuts."""
-        ids = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        """Count every run of ``words`` that no break and no rare word, pair or triple cuts."""
+        ids = self.numbers.read(words)
         columns = [ids]
         if self.longest > 1:
-            after = np.append(ids[1:], 0)
-            linked = (ids > 0) & (after > 0) & (ids != self.numbers.get(BREAK, 0))
-            if self.pairs is not None:
-                codes = np.array(self.numbers.codes, np.uint64)
-                at = np.flatnonzero(linked)
-                linked[at] = self.pairs.holds(pair_code(codes[ids[at]], codes[after[at]]))
-            for _ in range(self.longest - 1):
-                columns.append(np.where(linked, np.append(columns[-1][1:], 0), 0))
+            at, pairs, codes = self.numbers.pairs(ids)
+            if self.runs is not None:
+                passed = self.runs.holds(pairs)
+                at, pairs = at[passed], pairs[passed]
+            linked = np.zeros(len(ids), bool)
+            linked[at] = True
+            columns.append(np.where(linked, np.append(ids[1:], 0), 0))
+            if self.longest > 2:
+                two, found = triples(at, pairs, codes)
+                on = np.zeros(len(ids), bool)
+                on[at[two if self.runs is None else two[self.runs.holds(found)]]] = True
+                columns.append(np.where(on, np.append(columns[1][1:], 0), 0))
+                for _ in range(self.longest - 3):
+                    columns.append(np.where(on, np.append(columns[-1][1:], 0), 0))
         some = np.flatnonzero(columns[self.shortest - 1])
-        for window, n in Counter(zip(*(c[some].tolist() for c in columns))).items():
+        if self.longest == 1:
+            counts = np.bincount(ids[some])
+            windows = (((int(i),), int(counts[i])) for i in np.flatnonzero(counts))
+        else:
+            windows = Counter(zip(*(c[some].tolist() for c in columns))).items()
+        for window, n in windows:
             first, rest = window[0], window[1:]
             if rest and not rest[-1]:
                 rest = rest[:rest.index(0)]
             if first not in self.subtrees:
                 self.subtrees[first] = Node()
-                self.sizes[first] += 1
-            self.sizes[first] += self.subtrees[first].add(rest, n)
+                self.sizes[first] = 1
+            if not rest:
+                self.subtrees[first].ends += n
+            elif more := self.subtrees[first].add(rest, n):
+                self.sizes[first] += more
 
     def spill(self, room: int) -> Iterator[pa.RecordBatch]:
         """Sorted runs of the largest subtrees, until ``room`` entries or fewer are left."""
@@ -221,37 +274,39 @@ class PhraseCounter:
                                            pa.array([n for _, n in run], pa.int64())], names=["lang", "phrase", "n"])
 
 
+def _by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """Texts of one language each, about ``TOGETHER`` characters at a time; a longer text comes with few others."""
+    for batch in batches:
+        waiting: dict[str, list[str]] = {}
+        size: Counter = Counter()
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            waiting.setdefault(lang, []).append(text.as_py())
+            size[lang] += len(waiting[lang][-1])
+            if size[lang] > TOGETHER:
+                yield lang, waiting.pop(lang)
+                del size[lang]
+        yield from waiting.items()
+
+
 def count_phrases(texts: DataFrame, shortest: int, longest: int, least: int, pieces: bool,
-                  words: Frequent | None = None, pairs: Frequent | None = None) -> DataFrame:
+                  words: Frequent | None = None, runs: Frequent | None = None) -> DataFrame:
     """(lang, phrase, n) of all phrases that occur at least ``least`` times in texts (lang, text), none null.
 
     ``pieces``: phrases end at punctuation and line ends; otherwise the end of each text counts as a
-    word of its own, END.  Phrases with a word or pair outside ``words`` or ``pairs`` aren't counted.
+    word of its own, END.  Phrases with a word outside ``words``, or a pair or triple outside ``runs``,
+    aren't counted.
     """
-    sent = texts.sparkSession.sparkContext.broadcast((words, pairs))
+    sent = texts.sparkSession.sparkContext.broadcast((words, runs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, PhraseCounter] = {}
-
-        def count(lang: str, some: list[str]) -> Iterator[pa.RecordBatch]:
+        for lang, some in _by_lang(batches):
             if lang not in counters:
                 counters[lang] = PhraseCounter(lang, shortest, longest, not pieces, *sent.value)
             counters[lang].add(words_of(some, pieces))
             if sum(c.sizes.total() for c in counters.values()) > ENTRIES or len(counters[lang].numbers) > WORDS:
                 for c in counters.values():
                     yield from c.spill(ENTRIES // 2 // len(counters))
-
-        for batch in batches:
-            waiting: dict[str, list[str]] = {}
-            size = Counter()
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                waiting.setdefault(lang, []).append(text.as_py())
-                size[lang] += len(waiting[lang][-1])
-                if size[lang] > TOGETHER:
-                    yield from count(lang, waiting.pop(lang))
-                    del size[lang]
-            for lang, some in waiting.items():
-                yield from count(lang, some)
         for c in counters.values():
             yield from c.spill(-1)
 
@@ -264,18 +319,53 @@ def count_phrases(texts: DataFrame, shortest: int, longest: int, least: int, pie
     return found
 
 
+def _frequent_words(words: DataFrame) -> Frequent:
+    """The bit table of (lang, phrase, n) rows that are single words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            seeds = {lang: xxhash.xxh64_intdigest(lang.encode()) for lang in set(b.column(0).to_pylist())}
+            codes = [xxhash.xxh64_intdigest(BREAK if w == END else w.encode(), seeds[lang])
+                     for lang, w in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
+            if codes:
+                yield _sent([np.array(codes, np.uint64)])
+
+    return Frequent.of(words.select("lang", "phrase").mapInArrow(run, _SENT), 1)
+
+
+def _frequent_runs(texts: DataFrame, longest: int, least: int, pieces: bool, words: Frequent) -> Frequent:
+    """The bit table of pairs and, for ``longest`` over 2, triples of frequent words."""
+    sent = texts.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers: dict[str, Numbers] = {}
+        held: list[np.ndarray] = []
+        for lang, some in _by_lang(batches):
+            if lang not in numbers or len(numbers[lang]) > WORDS:
+                numbers[lang] = Numbers(lang, sent.value, not pieces)
+            at, pairs, codes = numbers[lang].pairs(numbers[lang].read(words_of(some, pieces)))
+            held.append(pairs)
+            if longest > 2:
+                held.append(triples(at, pairs, codes)[1])
+            if sum(map(len, held)) > HASHES:
+                yield _sent(held)
+                held = []
+        if sum(map(len, held)):
+            yield _sent(held)
+
+    found = Frequent.of(texts.select("lang", "text").mapInArrow(run, _SENT), least)
+    sent.destroy()
+    return found
+
+
 def frequent_phrases(texts: DataFrame, words: DataFrame, longest: int, least: int, pieces: bool) -> DataFrame:
     """(lang, phrase, n) of all phrases of up to ``longest`` words that occur at least ``least`` times.
     ``words`` has the counts of all single words."""
     common = words.where(F.col("n") >= least)
     if longest == 1:
         return common
-    table = Frequent.of(common)
-    two = count_phrases(texts, 2, 2, least, pieces, table)
-    if longest == 2:
-        return common.unionByName(two)
-    more = count_phrases(texts, 3, longest, least, pieces, table, Frequent.of(two))
-    return common.unionByName(two).unionByName(more)
+    table = _frequent_words(common)
+    runs = _frequent_runs(texts, longest, least, pieces, table)
+    return common.unionByName(count_phrases(texts, 2, longest, least, pieces, table, runs))
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, most: int = 2000, covered: int = 80) -> DataFrame:

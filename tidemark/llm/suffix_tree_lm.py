@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -157,7 +158,7 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, depth: int = 2, share: f
 
         def score(ids: list, some: list[str]) -> pa.RecordBatch:
             tokens = words_of(some, pieces=False)
-            word = np.fromiter((number.get(w, 0) for w in tokens), np.int64, len(tokens))
+            word = np.fromiter(map(number.get, tokens, repeat(0)), np.int64, len(tokens))
             before = [np.append(0, np.where(word[:-1] == end, 0, word[:-1]))]
             while len(before) < max(len(model.states), 1):
                 before.append(np.append(0, before[-1][:-1]))

@@ -48,6 +48,7 @@ JOBS = {
     "concat_close_collateral": batch_jobs.concat_close_collateral,
     "incremental_load_accounts": load_jobs.incremental_load_accounts,
     "current_snapshot_merge": load_jobs.current_snapshot_merge,
+    "history_full_reconcile": load_jobs.history_full_reconcile,
     "watermark_read": control_jobs.watermark_read,
     "watermark_register": control_jobs.watermark_register,
     "watermark_advance": control_jobs.watermark_advance,

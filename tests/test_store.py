@@ -12,7 +12,7 @@ import pytest
 from tidemark.operators import batch as bt
 from tidemark.plans.context import ACCOUNTS, EntityBatch
 from tidemark.plans.load_jobs import run_entity_batch
-from tidemark.plans.pipeline import load_batch
+from tidemark.plans.pipeline import load_batch, reconcile
 from tidemark.sources.store import HistoryStore, Pending, create_new, read_snapshot, work_folder, write_snapshot
 from tests.test_batch_rules import HIST, SLICE, SPEC, history, key_slice
 
@@ -139,3 +139,33 @@ def test_a_file_is_created_once(spark):
     path = f"{work_folder(spark, 'once')}/v=0"
     assert create_new(spark, path, "first") and not create_new(spark, path, "second")
     assert [r["value"] for r in spark.read.text(path).collect()] == ["first"]
+
+
+def test_a_writer_that_died_in_its_commit_blocks_no_other(spark):
+    store = HistoryStore(spark, work_folder(spark, "died"))
+    store.initialise(spark.createDataFrame([("t", None)], CONTROL))
+    control = store.control_root.removeprefix("file:")
+    open(f"{control}/_draft-of-a-dead-writer", "w").close()  # made, never filled or named
+    assert store.commit(Pending("t", "open", None, None, "next"), 0) == 1 and store.row("t")["open_path"] == "open"
+
+
+def test_reconcile_twice_changes_nothing_and_keeps_the_watermark(spark, odd):
+    eb = EntityBatch(spark, odd, ACCOUNTS)
+    store = HistoryStore(spark, work_folder(spark, "reconcile"))
+    args = (store, eb.spec, eb.source, eb.keys_table, eb.history, eb.inputs.load_control)
+    once = _rows(reconcile(*args, "2026-07-02 00:00:00"))
+    assert _rows(reconcile(*args, "2026-07-03 00:00:00")) == once
+    assert _rows(store.watermarks()) == _rows(eb.inputs.load_control)
+
+
+def test_maintenance_leaves_folders_of_other_writers(spark):
+    store = HistoryStore(spark, work_folder(spark, "others"))
+    h = spark.createDataFrame(history, HIST)
+    control = spark.createDataFrame([("t", None)], CONTROL)
+    src = spark.createDataFrame([(8, "b", 1.0, dt.datetime(2026, 6, 1), None)], SOURCE)
+    keys = spark.createDataFrame(key_slice, SLICE)
+    load_batch(store, SPEC, src, keys, h, control, dt.datetime(2026, 7, 2))
+    other = HistoryStore(spark, store.root)
+    stopped = load_batch(other, SPEC, src, keys, h, control, dt.datetime(2026, 7, 3), commit=False).pending
+    assert store.remove_unreferenced("t") == [stopped.open_path.rsplit("/", 1)[0]]
+    assert other.remove_unreferenced("t") == [] and _rows(store.history("t"))

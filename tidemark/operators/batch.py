@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.core import any_of, differs, minus_seconds, sentinel, ts
 from tidemark.operators.capture import CHANGE_TS, complete_key, staged_struct
 from tidemark.operators.history import distinct_versions, is_open
-from tidemark.spec import LoadSpec
+from tidemark.spec import LoadSpec, source_value
 
 CHANGE = "change"   # new versions start at the staged change time
 CREATE = "create"   # new versions start at the staged creation time (literal variant)
@@ -43,7 +43,7 @@ def _version_struct(spec: LoadSpec) -> Column:
 
 def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpec,
               key_slice: DataFrame | None = None, source_keys: DataFrame | None = None,
-              dedup_history: bool = True) -> DataFrame:
+              dedup_history: bool = True, with_latest: bool = False) -> DataFrame:
     """One row per key with everything a batch decides on.
 
     Columns: keys; ``n_rows`` (history rows, 0 for an unknown key), ``n_open`` (open versions); ``t`` the open
@@ -53,9 +53,11 @@ def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpe
 
     ``staged`` may hold several rows per key (raw mapped capture): ``max(s)`` keeps the
     same row as :func:`tidemark.operators.capture.stage`.  Rows with an incomplete key are
-    ignored here.
+    ignored here.  ``with_latest`` adds ``latest``, the greatest start or end of any version of the
+    key, the open end aside.
     """
     k = list(spec.keys)
+    latest = ["latest"] if with_latest else []
     null_t = F.lit(None).cast(_version_struct_type(spec, history))
     parts = []
     if history is not None:
@@ -66,12 +68,12 @@ def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpe
         parts.append((distinct_versions(open_rows) if dedup_history else open_rows).select(
             *k, F.lit(1).alias("n_rows"), F.lit(1).alias("n_open"), _version_struct(spec).alias("t"),
             F.lit(0).alias("n_staged"), F.lit(None).cast("boolean").alias("in_slice"),
-            F.lit(None).cast("boolean").alias("in_source"),
+            F.lit(None).cast("boolean").alias("in_source"), *[F.col(spec.from_col).alias(c) for c in latest],
         ))
         parts.append(h.where(~is_open(spec) | F.col(spec.to_col).isNull()).select(
             *k, F.lit(1).alias("n_rows"), F.lit(0).alias("n_open"), null_t.alias("t"),
             F.lit(0).alias("n_staged"), F.lit(None).cast("boolean").alias("in_slice"),
-            F.lit(None).cast("boolean").alias("in_source"),
+            F.lit(None).cast("boolean").alias("in_source"), *[F.greatest(spec.from_col, spec.to_col).alias(c) for c in latest],
         ))
     s_type = None
     if staged is not None:
@@ -99,7 +101,9 @@ def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpe
     for p in parts:
         if "s" not in p.columns:
             p = p.withColumn("s", F.lit(None).cast(s_type))
-        fixed.append(p.select(*k, "n_rows", "n_open", "t", "s", "n_staged", "in_slice", "in_source"))
+        if with_latest and "latest" not in p.columns:
+            p = p.withColumn("latest", F.lit(None).cast("timestamp_ntz"))
+        fixed.append(p.select(*k, "n_rows", "n_open", "t", "s", "n_staged", "in_slice", "in_source", *latest))
     tagged = fixed[0]
     for p in fixed[1:]:
         tagged = tagged.unionByName(p)
@@ -111,6 +115,7 @@ def key_state(history: DataFrame | None, staged: DataFrame | None, spec: LoadSpe
         F.sum("n_staged").alias("n_staged"),
         F.coalesce(F.max("in_slice"), F.lit(False)).alias("in_slice"),
         F.coalesce(F.max("in_source"), F.lit(False)).alias("in_source"),
+        *[F.max(c).alias(c) for c in latest],
     )
 
 
@@ -290,10 +295,10 @@ def summary(captured: DataFrame, history: DataFrame, staged: DataFrame, key_slic
 
 def summary_of_state(state: DataFrame, captured: DataFrame, spec: LoadSpec) -> DataFrame:
     """The batch summary from a per-key state already computed (with the key slice)."""
-    k = list(spec.source_keys)
+    missing = any_of([source_value(s, captured.columns).isNull() for s in spec.source_keys])
     cap_counts = captured.agg(
         F.count(F.lit(1)).alias("captured_rows"),
-        F.count(F.when(~complete_key(k), 1)).alias("null_key_rows"),
+        F.count(F.when(missing, 1)).alias("null_key_rows"),
     )
     gone = ~F.col("in_slice")
     live_after = is_insert() | is_changed(spec) | open_is_live(spec)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.core import all_of, any_of, change_ts, ts
-from tidemark.spec import LoadSpec
+from tidemark.spec import LoadSpec, source_value
 
 CHANGE_TS = "change_ts"
 
@@ -42,14 +42,14 @@ def incomplete_key(cols: tuple[str, ...] | list[str]) -> Column:
 
 def key_slice(keys: DataFrame, spec: LoadSpec) -> DataFrame:
     """The source key slice renamed to the history key names: every row, nulls and repeats kept."""
-    return keys.select(*[F.col(s).alias(t) for t, s in spec.key_pairs])
+    return keys.select(*[source_value(s, keys.columns).alias(t) for t, s in spec.key_pairs])
 
 
 def mapped(source: DataFrame, spec: LoadSpec) -> DataFrame:
     """Project a source onto the history names, cast to the history types, keeping change times."""
     cols = []
     for t, s in spec.key_pairs + spec.business_pairs:
-        c = F.col(s)
+        c = source_value(s, source.columns)
         dtype = spec.type_of(t)
         cols.append((c.cast(dtype) if dtype is not None else c).alias(t))
     return source.select(*cols, F.col(spec.create_col), F.col(spec.update_col))
@@ -84,4 +84,4 @@ def stage(captured: DataFrame, spec: LoadSpec) -> DataFrame:
 
 def quarantine(captured: DataFrame, spec: LoadSpec) -> DataFrame:
     """Captured rows whose key is incomplete: set aside, unchanged, repeats kept."""
-    return captured.where(incomplete_key(spec.source_keys))
+    return captured.where(any_of([source_value(s, captured.columns).isNull() for s in spec.source_keys]))

@@ -14,8 +14,9 @@ from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
 from tidemark.operators.history import as_text, distinct_versions, is_open
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, HOLDINGS, EntityBatch
-from tidemark.plans.pipeline import BatchOutcome, load_batch
+from tidemark.plans.pipeline import BatchOutcome, load_batch, reconcile
 from tidemark.sources.store import HistoryStore, work_folder, write_snapshot
+from tidemark.spec import LoadSpec
 
 
 def run_entity_batch(eb: EntityBatch, store: HistoryStore, batch_ts: _dt.datetime | str = BATCH_TS,
@@ -52,6 +53,24 @@ def incremental_load_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return as_text(out.history, eb.spec)
 
 
+def history_full_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history repaired against the whole source, with the changes that batches missed."""
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    if missing := eb.missing_columns():
+        raise ValueError(f"{eb.target}: mapped columns missing: {', '.join(missing)}")
+    store = HistoryStore(spark, work_folder(spark, "accounts-reconcile"))
+    return as_text(reconcile(store, eb.spec, eb.source, eb.keys_table, eb.history, eb.inputs.load_control, BATCH_TS), eb.spec)
+
+
+#: Value of each position: a history of columns computed from several source columns, with its own
+#: names for the technical ones.
+VALUATIONS = LoadSpec(
+    "valuation_history", "holding_source",
+    key_pairs=(("book_id", "book_id"), ("instrument_id", "instrument_id")),
+    business_pairs=(("currency", "upper(trim(ccy))"), ("position_value", "qty * avg_cost")),
+    from_col="valid_from", to_col="valid_to", flag_col="removed")
+
+
 _ATTEMPTS = StructType([StructField("attempt", IntegerType()), StructField("outcome", StringType()),
                         StructField("history_rows", LongType())])
 

@@ -21,6 +21,7 @@ from tidemark.functions.core import change_ts
 from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
 from tidemark.operators.history import is_open
+from tidemark.operators.reconcile import reconcile_state
 from tidemark.sources.control import FLOOR
 from tidemark.sources.store import HistoryStore, Pending
 from tidemark.spec import LoadSpec, missing_columns
@@ -44,13 +45,15 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
                initial_history: DataFrame, initial_control: DataFrame, batch_ts: _dt.datetime | str,
                lookback: _dt.timedelta | None = None, commit: bool = True,
                new_version_from: str = bt.CHANGE, with_summary: bool = False,
-               close_gap: int = 1) -> BatchOutcome:
+               close_gap: int = 1, since: _dt.datetime | None = None, batch_id: str | None = None) -> BatchOutcome:
     """Run one batch of ``spec.target_table`` against ``store``.
 
     ``source`` is the source snapshot, ``key_slice`` the full source key slice (source
     key names).  ``initial_history`` and ``initial_control`` seed the store the first
     time the target is loaded.  With ``commit=False`` the history is written but not
-    published (the state of a batch that stopped before its control write).
+    published (the state of a batch that stopped before its control write).  ``since`` captures
+    from that time instead of the stored watermark, and ``batch_id`` names the batch when several
+    share a batch time.
     """
     target = spec.target_table
     missing = missing_columns(spec, source.schema, initial_history.schema)
@@ -58,7 +61,7 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
         raise ValueError(f"{target}: mapped columns missing: {', '.join(missing)}")
     store.initialise(initial_control)
     version = store.version()
-    batch_id = batch_id_of(batch_ts)
+    batch_id = batch_id or batch_id_of(batch_ts)
     first = not store.committed(target)
     history = store.history(target, initial_history)
     if store.applied(target, batch_id):
@@ -66,7 +69,7 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
 
     row = store.row(target)
     watermark = row["max_update_dt"] if row is not None and row["max_update_dt"] is not None else FLOOR
-    captured = cap.capture(source, watermark, lookback, spec.update_col, spec.create_col)
+    captured = cap.capture(source, since or watermark, lookback, spec.update_col, spec.create_col)
     staged = cap.mapped(captured, spec).where(cap.complete_key(spec.keys))
     slice_ = cap.key_slice(key_slice, spec)
 
@@ -95,3 +98,24 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
         return BatchOutcome("written", history, pending, quarantine)
     store.commit(pending, version)
     return BatchOutcome("applied", store.history(target), pending, quarantine)
+
+
+def reconcile(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice: DataFrame, initial_history: DataFrame,
+              initial_control: DataFrame, batch_ts: _dt.datetime | str) -> DataFrame:
+    """Repair the stored history of ``spec.target_table`` against the whole source; returns it as committed.
+
+    The stored watermark stays as it is.  Running it again changes no row.
+    """
+    target = spec.target_table
+    if missing := missing_columns(spec, source.schema, initial_history.schema):
+        raise ValueError(f"{target}: mapped columns missing: {', '.join(missing)}")
+    store.initialise(initial_control)
+    version, row, first = store.version(), store.row(target), not store.committed(target)
+    history = store.history(target, initial_history)
+    rows, slice_ = cap.mapped(source, spec), cap.key_slice(key_slice, spec)
+    state = reconcile_state(history, rows, slice_, spec, batch_ts, dedup_history=first)
+    kept, touched = bt.batch_parts(history, rows, slice_, spec, batch_ts, dedup_history=first, state=state)
+    pending = store.write_history(target, kept if first else None, touched, is_open(spec),
+                                  row["max_update_dt"] if row is not None else None, f"reconcile {batch_id_of(batch_ts)} {version}")
+    store.commit(pending, version)
+    return store.history(target)

@@ -11,23 +11,22 @@ until it commits:
    the open-set folder, the closed segments and the batch ids already applied.
 
 A version is one small file ``v=<n>`` that names the folder with its control rows.  The file is
-created only if it doesn't exist yet, which the file system decides in one step, so of two
-writers that started from the same version one commits and the other fails.  HDFS, local disks
-and object stores with conditional writes do so; on others, schedule one writer at a time.
+given its name only if no file has it yet, which the file system decides in one step, so of two
+writers that started from the same version one commits and the other fails.  HDFS and local disks
+do so; on others, schedule one writer at a time.
 A batch that stops between 1 and 2 leaves unreferenced folders and the old state fully visible;
-running it again starts from the old watermark.  A writer that dies while it writes that file
-may leave it empty: readers keep the version before, and the file has to be deleted by hand.
+running it again starts from the old watermark.
 
 Only control rows (one per target) are read on the driver; history rows never are.
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
@@ -65,27 +64,26 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_new(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a file with one line of text; False, changing nothing, if there is one already."""
+    """Create a file with one line of text; False, changing nothing, if there is one already.
+
+    The text is written beside it first and then given the name, so a writer that dies leaves no
+    half-made file there, only one that nobody reads."""
     p, fs = _jpath(spark, path)
+    draft, _ = _jpath(spark, f"{p.getParent()}/_draft-{uuid.uuid4().hex}")
     fs.mkdirs(p.getParent())
-    if fs.getUri().getScheme() == "file":  # Hadoop's own local files are checked first, then created
-        try:
-            with open(p.toUri().getPath(), "x") as f:
-                f.write(text)
-        except FileExistsError:
-            return False
-        return True
-    if fs.exists(p):
-        return False
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
     try:
-        out = fs.create(p, False)
-        out.write(bytearray(text.encode()))
-        out.close()
-    except Py4JJavaError:
-        if fs.exists(p):
-            return False
-        raise
-    return True
+        if fs.getUri().getScheme() == "file":  # renaming a local file would overwrite; a second link doesn't
+            try:
+                os.link(draft.toUri().getPath(), p.toUri().getPath())
+            except FileExistsError:
+                return False
+            return True
+        return not fs.exists(p) and bool(fs.rename(draft, p))
+    finally:
+        fs.delete(draft, False)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -153,6 +151,7 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()  # folders that this object wrote; no others are ever removed
 
     # Control versions -------------------------------------------------------------------
     @property
@@ -171,13 +170,16 @@ class HistoryStore:
         v = self.version()
         if v < 0:
             return self.spark.createDataFrame([], CONTROL_SCHEMA)
-        p, fs = _jpath(self.spark, f"{self.control_root}/v={v}")
+        return self.spark.read.schema(CONTROL_SCHEMA).parquet(self._rows_of(v))
+
+    def _rows_of(self, version: int) -> str:
+        """The folder with the control rows of a version."""
+        p, fs = _jpath(self.spark, f"{self.control_root}/v={version}")
         file = fs.open(p)
         try:
-            rows = file.readLine()
+            return f"{self.control_root}/{file.readLine()}"
         finally:
             file.close()
-        return self.spark.read.schema(CONTROL_SCHEMA).parquet(f"{self.control_root}/{rows}")
 
     def initialise(self, control: DataFrame) -> None:
         """First commit: seed the store from an existing control table (name, watermark)."""
@@ -192,8 +194,12 @@ class HistoryStore:
     def _publish(self, rows: DataFrame, version: int) -> bool:
         """Write control rows and make them ``version``, unless another writer has made it."""
         name = f"rows-{uuid.uuid4().hex}"
+        self._made.add(f"{self.control_root}/{name}")
         rows.coalesce(1).write.parquet(f"{self.control_root}/{name}")  # one row per target
-        return create_new(self.spark, f"{self.control_root}/v={version}", name)
+        made = create_new(self.spark, f"{self.control_root}/v={version}", name)
+        if made:
+            self._made.add(f"{self.control_root}/v={version}")
+        return made
 
     def row(self, table: str):
         """The committed control row of ``table`` (or None): at most one row to the driver."""
@@ -226,6 +232,7 @@ class HistoryStore:
         the committed closed segments as they are.
         """
         base = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        self._made.add(base)
         rows = touched if kept_closed is None else kept_closed.unionByName(touched)
         # One write of the batch result, split into the open set and the closed segment
         # by a partition column, so the batch plan runs once.
@@ -259,6 +266,63 @@ class HistoryStore:
             raise RuntimeError(moved)
         return expected_version + 1
 
+    # Maintenance -------------------------------------------------------------------------
+    def _folders(self, table: str) -> set[str]:
+        """History folders of ``table``, committed or not."""
+        named = list_dirs(self.spark, f"{self.root}/{table}")
+        return {f"{self.root}/{table}/{n}" for n in named if len(n) == 32 and not set(n) - set("0123456789abcdef")}
+
+    def merge_closed(self, table: str, full_bytes: int = 16 << 30, file_bytes: int = 256 << 20) -> bool:
+        """Merge the closed segments that batches left into one, in files of about ``file_bytes``.
+
+        Segments of ``full_bytes`` or more stay as they are, so however often this runs, a row is
+        rewritten only until its segment is full, and the number of segments follows the data, not
+        the commits.  The first segment, the history before any batch, stays apart: streams replace
+        the others.  The merged segment is committed like a batch: readers see the old segments or
+        the new one, each complete, and a stop midway leaves the old ones.  The control row stays but
+        for its paths.  False, changing nothing, if there is nothing to merge."""
+        version, row = self.version(), self.row(table)
+        closed = list(row["closed_paths"] or []) if row is not None else []
+        sizes = {path: self._size(path) for path in closed[1:]}
+        small = [path for path, size in sizes.items() if size < full_bytes]
+        if len(small) < 2:
+            return False
+        base = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        self._made.add(base)
+        self.spark.read.parquet(*small).repartition(sum(map(sizes.get, small)) // file_bytes + 1).write.parquet(f"{base}/closed")
+        paths = [path for path in closed if path not in small] + [f"{base}/closed"]
+        new = self.spark.createDataFrame([(table, row["max_update_dt"], row["open_path"], paths, row["applied_batches"])], CONTROL_SCHEMA)
+        if not self._publish(self.control().where(F.col("table_name") != table).unionByName(new), version + 1):
+            raise RuntimeError(f"{table}: another writer committed after version {version}")
+        return True
+
+    def _size(self, path: str) -> int:
+        p, fs = _jpath(self.spark, path)
+        return fs.getContentSummary(p).getLength()
+
+    def unreferenced(self, table: str) -> list[str]:
+        """History folders of ``table`` that the committed version doesn't read: of replaced versions
+        and of batches that stopped."""
+        row = self.row(table)
+        read = [row["open_path"], *(row["closed_paths"] or [])] if row is not None and row["open_path"] else []
+        return sorted(f for f in self._folders(table) if not any(p.startswith(f"{f}/") for p in read))
+
+    def remove_unreferenced(self, table: str) -> list[str]:
+        """Remove what this object wrote and the committed version doesn't read: history folders of
+        ``table`` and earlier control versions.  Returns the unreferenced folders that others wrote,
+        for whoever looks after the storage.
+
+        Run it while no other job reads or writes the store: readers of an earlier version would lose
+        their files."""
+        now = f"{self.control_root}/v={self.version()}"
+        rows = {f"{self.control_root}/{name}" for name in list_dirs(self.spark, self.control_root)} - {self._rows_of(self.version())}
+        old = {f for f in self._made if f.startswith(f"{self.control_root}/v=")} - {now}
+        for path in (rows | old | set(self.unreferenced(table))) & self._made:
+            p, fs = _jpath(self.spark, path)
+            fs.delete(p, True)
+            self._made.discard(path)
+        return self.unreferenced(table)
+
     def watermarks(self) -> DataFrame:
         """The committed control table in the input form (table_name, max_update_dt)."""
         return self.control().select("table_name", "max_update_dt")

@@ -7,9 +7,10 @@ staged values can be cast to the history's types before they are compared.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -18,7 +19,8 @@ from pyspark.sql.types import DataType, StructType
 class LoadSpec:
     target_table: str
     source_table: str
-    # (target column, source column) pairs in mapping position order.
+    # (target column, source) pairs in mapping position order.  A source is the name of a source
+    # column or, where there is none of that name, a SQL expression over source columns.
     key_pairs: tuple[tuple[str, str], ...]
     business_pairs: tuple[tuple[str, str], ...]
     create_col: str = "create_dt"
@@ -70,24 +72,18 @@ class LoadSpec:
 
     # Construction --------------------------------------------------------------------
     def with_target_schema(self, schema: StructType) -> "LoadSpec":
-        types = tuple((f.name, f.dataType) for f in schema.fields if f.name in self.mapped)
-        return LoadSpec(
-            self.target_table, self.source_table, self.key_pairs, self.business_pairs,
-            self.create_col, self.update_col, self.from_col, self.to_col, self.flag_col, types,
-        )
+        return replace(self, target_types=tuple((f.name, f.dataType) for f in schema.fields if f.name in self.mapped))
 
     def key_only(self) -> "LoadSpec":
         """The same load restricted to its key columns (a key-only history)."""
-        return LoadSpec(
-            self.target_table, self.source_table, self.key_pairs, (),
-            self.create_col, self.update_col, self.from_col, self.to_col, self.flag_col,
-            tuple(t for t in self.target_types if t[0] in self.keys),
-        )
+        return replace(self, business_pairs=(), target_types=tuple(t for t in self.target_types if t[0] in self.keys))
 
     @staticmethod
-    def from_mapping(mapping: DataFrame, target_table: str, history_schema: StructType | None = None) -> "LoadSpec":
+    def from_mapping(mapping: DataFrame, target_table: str, history_schema: StructType | None = None,
+                     **technical: str) -> "LoadSpec":
         """Build the spec of one target from the mapping table.
 
+        ``technical``: own names of the technical columns, for instance ``from_col="valid_from"``.
         Only the mapping rows of that target reach the driver (one per mapped column).
         Rows equal in (target_table, target_column) are copies and count once.
         """
@@ -108,13 +104,29 @@ class LoadSpec:
             raise ValueError(f"{target_table}: mapped from several sources {sorted(sources)}")
         keys = tuple((r["target_column"], r["source_column"]) for r in ordered if r["is_key"])
         business = tuple((r["target_column"], r["source_column"]) for r in ordered if not r["is_key"])
-        spec = LoadSpec(target_table, sources.pop(), keys, business)
+        spec = LoadSpec(target_table, sources.pop(), keys, business, **technical)
         return spec.with_target_schema(history_schema) if history_schema is not None else spec
 
 
+def source_value(source: str, columns: list[str]) -> Column:
+    """What a mapping takes from a source table with these ``columns``: a column, else an expression."""
+    return F.col(f"`{source}`") if source in columns else F.expr(source)
+
+
+def _unresolved(source: str, schema: StructType) -> list[str]:
+    """Columns that a mapping's source needs and the schema lacks (the first one of an expression)."""
+    try:
+        SparkSession.active().createDataFrame([], schema).select(source_value(source, schema.fieldNames()))
+    except AnalysisException as e:
+        if (e.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            return [e.getMessageParameters()["objectName"].strip("`")]
+        raise
+    return []
+
+
 def missing_columns(spec: LoadSpec, source: StructType, history: StructType) -> list[str]:
-    """Mapped or technical columns absent from the source or the history schema."""
-    need_src = [s for _, s in spec.key_pairs + spec.business_pairs] + [spec.create_col, spec.update_col]
-    need_hist = list(spec.history_columns)
-    return ([f"source.{c}" for c in need_src if c not in source.fieldNames()]
-            + [f"history.{c}" for c in need_hist if c not in history.fieldNames()])
+    """Columns that the mapping or the batch needs and the source or the history schema lacks."""
+    lacking = [c for _, s in spec.key_pairs + spec.business_pairs for c in _unresolved(s, source)]
+    lacking += [c for c in (spec.create_col, spec.update_col) if c not in source.fieldNames()]
+    return ([f"source.{c}" for c in dict.fromkeys(lacking)]
+            + [f"history.{c}" for c in spec.history_columns if c not in history.fieldNames()])

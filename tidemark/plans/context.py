@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import capture as cap
@@ -81,3 +82,12 @@ class EntityBatch:
         stored = [read_table(self.spark, self.inputs.folder, name, declared=False).schema
                   for name in (self.spec.source_table, self.target)]
         return missing_columns(self.spec, *stored)
+
+    def loadable(self) -> bool:
+        """Whether the tables of this load exist and hold every mapped column."""
+        try:
+            return self.spec.source_table in KEY_SLICE_OF and bool(self.keys_table.schema) and not self.missing_columns()
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise

@@ -12,10 +12,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from tidemark.functions.core import minus_seconds, sentinel, ts
 from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
-from tidemark.operators.history import as_text, distinct_versions, is_open
+from tidemark.operators.history import as_text, distinct_versions, is_live, is_open
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, HOLDINGS, EntityBatch
 from tidemark.plans.pipeline import BatchOutcome, load_batch, reconcile
 from tidemark.sources.store import HistoryStore, work_folder, write_snapshot
+from tidemark.sources.tables import Inputs
 from tidemark.spec import LoadSpec
 
 
@@ -62,6 +63,30 @@ def history_full_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return as_text(reconcile(store, eb.spec, eb.source, eb.keys_table, eb.history, eb.inputs.load_control, BATCH_TS), eb.spec)
 
 
+def load_all_mapped_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every history table that the mapping names, and tell how each one stands afterwards.
+
+    One row per table named in the mapping or the control table: ``status`` is 'loaded', 'failed' (its
+    source, key slice, history or a mapped column doesn't exist; nothing of it changes) or 'unmapped'.
+    """
+    inputs = Inputs(spark, folder)
+    store = HistoryStore(spark, work_folder(spark, "all-tables"))
+    store.initialise(inputs.load_control)
+    targets = sorted(r[0] for r in inputs.load_mapping.select("target_table").distinct().collect())
+    rows = []
+    for target in targets:
+        eb = EntityBatch(spark, folder, target, inputs=inputs)
+        if not eb.loadable():
+            rows.append((target, "failed", None, None))
+            continue
+        history = run_entity_batch(eb, store).history
+        rows.append((target, "loaded", *history.agg(F.count("*"), F.count(F.when(is_live(eb.spec), 1))).first()))
+    names = [r["table_name"] for r in store.watermarks().collect()]
+    rows += [(name, "unmapped", None, None) for name in names if name not in targets]
+    report = spark.createDataFrame(rows, "table_name string, status string, versions long, live long")
+    return report.join(store.watermarks(), "table_name", "left")
+
+
 #: Value of each position: a history of columns computed from several source columns, with its own
 #: names for the technical ones.
 VALUATIONS = LoadSpec(

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.core import change_ts
+from tidemark.functions.core import change_ts, ts
 from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
 from tidemark.operators.history import is_open
@@ -76,7 +76,8 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
     # The new watermark is one scalar: the greatest change time staged, else the old one.
     high = staged.agg(F.max(change_ts(spec.update_col, spec.create_col)).alias("h")).collect()[0]["h"]
     # A look-back re-reads rows at or before the old one, so it never moves back.
-    stored = row["max_update_dt"] if row is not None else None
+    # A table without a control row gets one, at the floor if nothing was staged.
+    stored = row["max_update_dt"] if row is not None else FLOOR
     new_watermark = max((w for w in (high, stored) if w is not None), default=None)
 
     # The per-key state feeds both the history write and the summary: computed once.
@@ -119,3 +120,24 @@ def reconcile(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice:
                                   row["max_update_dt"] if row is not None else None, f"reconcile {batch_id_of(batch_ts)} {version}")
     store.commit(pending, version)
     return store.history(target)
+
+
+def load_snapshot(store: HistoryStore, table: str, snapshot: DataFrame, keys: list[str], taken: _dt.datetime) -> DataFrame:
+    """Bring the history of ``table`` in line with a full snapshot taken at ``taken``; returns it as committed.
+
+    For tables without change times: every column beside the keys is compared, what differs counts as
+    changed when the snapshot was taken, and a key that the snapshot lacks as deleted then.  The columns
+    are those of the snapshot.  Snapshots are taken in order of their time, each once: one that is not
+    later than the last adds nothing.
+    """
+    pairs = lambda columns: tuple((c, c) for c in columns)
+    spec = LoadSpec(table, table, pairs(keys), pairs([c for c in snapshot.columns if c not in keys]),
+                    create_col="taken_dt", update_col="changed_dt").with_target_schema(snapshot.schema)
+    at = ts(taken)
+    source = snapshot.withColumns({"taken_dt": at, "changed_dt": F.lit(None).cast("timestamp_ntz")})
+    empty = snapshot.limit(0).withColumns({spec.from_col: at, spec.to_col: at, spec.flag_col: F.lit("N")})
+    control = snapshot.sparkSession.createDataFrame([], "table_name string, max_update_dt timestamp_ntz")
+    row = store.row(table)
+    if row is not None and row["max_update_dt"] is not None and row["max_update_dt"] >= taken:
+        return store.history(table)
+    return load_batch(store, spec, source, snapshot, empty, control, taken).history

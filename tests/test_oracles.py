@@ -48,6 +48,8 @@ JOBS = {
     "concat_close_collateral": batch_jobs.concat_close_collateral,
     "incremental_load_accounts": load_jobs.incremental_load_accounts,
     "current_snapshot_merge": load_jobs.current_snapshot_merge,
+    "load_with_new_column": load_jobs.load_with_new_column,
+    "erase_deleted_accounts": load_jobs.erase_deleted_accounts,
     "history_full_reconcile": load_jobs.history_full_reconcile,
     "watermark_read": control_jobs.watermark_read,
     "watermark_register": control_jobs.watermark_register,

@@ -9,13 +9,17 @@ so a key with a very long history is spread over many tasks.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.core import any_of, differs, minus_seconds, sentinel, ts
+from tidemark.operators.capture import complete_key, mapped
+from tidemark.operators.changes import open_after_changes
 from tidemark.operators.history import as_of, distinct_versions, is_open
 from tidemark.operators.sequence import ordered_scan
+from tidemark.sources.store import work_folder, write_snapshot
 from tidemark.spec import LoadSpec
 
 INVARIANT_KINDS = ("exact_repeats", "multiple_open", "no_open", "null_start", "negative_interval",
@@ -70,32 +74,61 @@ def version_counts(history: DataFrame, spec: LoadSpec) -> DataFrame:
     )
 
 
-def invariants(history: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Violation counts of the history's invariants, one row per kind (zeros included)."""
-    keys = list(spec.keys)
-    h = distinct_versions(history)
-    per_key = h.groupBy(*keys).agg(F.count(F.when(is_open(spec), 1)).alias("n_open"))
-    key_counts = per_key.agg(
+def invariants(history: DataFrame, spec: LoadSpec, by: tuple[str, ...] = ()) -> DataFrame:
+    """Violation counts of the history's invariants, one row per kind (zeros included).
+
+    ``by``: columns that tell several histories in one table apart; each that has rows is counted on its own."""
+    keys = [*by, *spec.keys]
+    # Versions that start and end alike are alike to every check, so only the times are put in order.
+    h = (history.groupBy(*history.columns).agg((F.count(F.lit(1)) - 1).alias("_repeats"))
+         .select(*keys, spec.from_col, spec.to_col, "_repeats"))
+    per_key = h.groupBy(*keys).agg(F.count(F.when(is_open(spec), 1)).alias("n_open"), F.sum("_repeats").alias("_repeats"))
+    key_counts = per_key.groupBy(*by).agg(
+        F.coalesce(F.sum("_repeats"), F.lit(0)).alias("exact_repeats"),
         F.count(F.when(F.col("n_open") > 1, 1)).alias("multiple_open"),
         F.count(F.when(F.col("n_open") == 0, 1)).alias("no_open"),
     )
-    scanned = ordered_scan(h, keys, _order(spec), lag=(spec.to_col,))
+    scanned = ordered_scan(h, keys, [spec.from_col, spec.to_col], lag=(spec.to_col,))
     prev_to = F.col(f"prev_{spec.to_col}")
     has_prev = ~F.col("is_first")
     start = F.col(spec.from_col)
-    row_counts = scanned.agg(
+    row_counts = scanned.groupBy(*by).agg(
         F.count(F.when(start.isNull(), 1)).alias("null_start"),
         F.count(F.when(F.col(spec.to_col) < start, 1)).alias("negative_interval"),
         F.count(F.when(has_prev & (start <= prev_to), 1)).alias("overlap"),
         F.count(F.when(has_prev & (start > prev_to + F.expr("interval 1 second")), 1)).alias("gap"),
         F.count(F.when(has_prev & (prev_to == sentinel()), 1)).alias("open_not_last"),
     )
-    repeats = history.agg(F.count(F.lit(1)).alias("rows")).crossJoin(
-        h.agg(F.count(F.lit(1)).alias("distinct_rows"))).select(
-        (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"))
-    allc = repeats.crossJoin(key_counts).crossJoin(row_counts)
+    allc = key_counts.join(row_counts, list(by)) if by else key_counts.crossJoin(row_counts)  # one row each
     stack = ", ".join(f"'{k}', cast({k} as bigint)" for k in INVARIANT_KINDS)
-    return allc.selectExpr(f"stack({len(INVARIANT_KINDS)}, {stack}) as (kind, n)")
+    return allc.selectExpr(*by, f"stack({len(INVARIANT_KINDS)}, {stack}) as (kind, n)")
+
+
+def invariants_by_delivery(history: DataFrame, deliveries: list[DataFrame], spec: LoadSpec) -> DataFrame:
+    """Violations after each delivery of captured changes, however late its rows: ``files`` (how many had
+    come), ``kind``, ``n`` and ``added``, the difference to one delivery fewer.
+
+    The history is checked in full once.  After that only the keys that some delivery changes are checked,
+    since no other key's count can differ.
+    """
+    k, cols = list(spec.keys), list(spec.history_columns)
+    h = distinct_versions(history.select(*cols))
+    upto = [reduce(DataFrame.unionByName, deliveries[:i + 1]) for i in range(len(deliveries))]
+    touched = mapped(upto[-1], spec).where(complete_key(k)).select(*k).distinct()
+    # Each state of the changed keys is read by several checks, so it is worked out once.
+    base = work_folder(h.sparkSession, "deliveries")
+    own = write_snapshot(h.join(touched, k, "left_semi").select(*cols), f"{base}/before")
+    closed = own.where(~F.coalesce(is_open(spec), F.lit(False)))
+    after = [closed.unionByName(open_after_changes(own, changes, spec)) for changes in upto]
+    states = write_snapshot(reduce(DataFrame.unionByName, [s.withColumn("files", F.lit(i)) for i, s in enumerate([own, *after])]),
+                            f"{base}/after")
+    part = invariants(states, spec, by=("files",))
+    whole = invariants(h, spec).select("kind", F.col("n").alias("_whole"))
+    grid = whole.withColumn("files", F.explode(F.sequence(F.lit(0), F.lit(len(deliveries)))))
+    counts = grid.join(part, ["files", "kind"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    of_kind = Window.partitionBy("kind").orderBy("files")  # as many rows as deliveries
+    return (counts.select("files", "kind", (F.col("_whole") + F.col("n") - F.first("n").over(of_kind)).alias("n"),
+                          (F.col("n") - F.lag("n").over(of_kind)).alias("added")).where("files > 0"))
 
 
 def _same_values(spec: LoadSpec, prefix: str) -> Column:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import in_force
 from tidemark.operators import versions as vs
+from tidemark.operators.capture import capture
 from tidemark.operators.history import as_of, as_text, distinct_versions, is_live, live_versions, open_versions
 from tidemark.plans.batch_jobs import batch_history
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, HOLDINGS, EntityBatch
 from tidemark.sources.store import shared_folder, write_snapshot
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import DELIVERIES, read_table
 
 AS_OF = "2025-01-01 00:00:00"
 PERIOD_START = "2026-01-01 00:00:00"
@@ -91,6 +92,13 @@ def history_change_feed_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return vs.change_feed(eb.history, eb.spec, PERIOD_START, PERIOD_END)
 
 
+def history_invariants_per_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the account history's invariants after each delivered change file."""
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    captured = [capture(getattr(eb.inputs, name), eb.watermark) for name in DELIVERIES]
+    return vs.invariants_by_delivery(eb.history, captured, eb.spec)
+
+
 def monthly_change_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Account versions opened per month and event kind."""
     eb = EntityBatch(spark, folder, ACCOUNTS)

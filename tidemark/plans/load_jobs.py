@@ -4,6 +4,7 @@ current-state table, and the literal batch (plain key equality, creation-time st
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
 from tidemark.operators.history import as_text, distinct_versions, is_live, is_open
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, HOLDINGS, EntityBatch
-from tidemark.plans.pipeline import BatchOutcome, load_batch, reconcile
+from tidemark.plans.pipeline import BatchOutcome, add_mapped_columns, backdate, erase, load_batch, reconcile
 from tidemark.sources.store import HistoryStore, work_folder, write_snapshot
-from tidemark.sources.tables import Inputs
+from tidemark.sources.tables import DELIVERIES, Inputs, read_table
 from tidemark.spec import LoadSpec
 
 
@@ -63,6 +64,40 @@ def history_full_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return as_text(reconcile(store, eb.spec, eb.source, eb.keys_table, eb.history, eb.inputs.load_control, BATCH_TS), eb.spec)
 
 
+def load_with_new_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history after a batch that maps one more column, the source system of each account."""
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    spec = eb.spec.with_column("source_system", "src_system")
+    source = read_table(spark, folder, spec.source_table, declared=False)  # a missing column must not read as null
+    store = HistoryStore(spark, work_folder(spark, "accounts-new-column"))
+    history = add_mapped_columns(store, spec, source, eb.history, eb.inputs.load_control)
+    return as_text(load_batch(store, spec, source, eb.keys_table, history, eb.inputs.load_control, BATCH_TS).history, spec)
+
+
+def history_backdated_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history after a batch, with the delivered changes put in at their own times."""
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    store = HistoryStore(spark, work_folder(spark, "accounts-backdated"))
+    run_entity_batch(eb, store)
+    changes = [getattr(eb.inputs, name) for name in DELIVERIES]
+    return as_text(backdate(store, eb.spec, reduce(DataFrame.unionByName, changes)), eb.spec)
+
+
+#: What tells who held an account, and how long it is kept after the account was deleted.
+PERSONAL = ("holder_name", "email", "notes")
+KEPT_UNTIL = "2021-07-02 00:00:00"  # five years before the batch time
+
+
+def erase_deleted_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history without the personal data of accounts deleted more than five years ago."""
+    eb = EntityBatch(spark, folder, ACCOUNTS)
+    store = HistoryStore(spark, work_folder(spark, "accounts-erased"))
+    history, left = erase(store, eb.spec, PERSONAL, KEPT_UNTIL, eb.history, eb.inputs.load_control)
+    if left:
+        raise RuntimeError(f"erased data may remain in {', '.join(left)}")
+    return as_text(history, eb.spec)
+
+
 def load_all_mapped_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load every history table that the mapping names, and tell how each one stands afterwards.
 

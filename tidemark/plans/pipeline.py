@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.core import change_ts, ts
 from tidemark.operators import batch as bt
 from tidemark.operators import capture as cap
-from tidemark.operators.history import is_open
+from tidemark.operators.changes import insert_changes
+from tidemark.operators.history import distinct_versions, is_live, is_open
 from tidemark.operators.reconcile import reconcile_state
+from tidemark.operators.retention import erase_deleted
 from tidemark.sources.control import FLOOR
 from tidemark.sources.store import HistoryStore, Pending
 from tidemark.spec import LoadSpec, missing_columns
@@ -122,6 +124,70 @@ def reconcile(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice:
     return store.history(target)
 
 
+def add_mapped_columns(store: HistoryStore, spec: LoadSpec, source: DataFrame, initial_history: DataFrame,
+                       initial_control: DataFrame) -> DataFrame:
+    """Give the stored history of ``spec.target_table`` the mapped columns that it lacks; returns it as committed.
+
+    A live open version takes the new values of its key's latest source row, whatever the watermark, so
+    the next batch doesn't find every key changed.  All other versions hold null there, and closed segments
+    that are committed already aren't rewritten.  Nothing is written if the source lacks a mapped column.
+    """
+    target, k = spec.target_table, list(spec.keys)
+    history, first = store.history(target, initial_history), not store.committed(target)
+    added = [c for c in spec.business if c not in history.columns]
+    if missing := [m for m in missing_columns(spec, source.schema, history.schema) if m not in {f"history.{c}" for c in added}]:
+        raise ValueError(f"{target}: mapped columns missing: {', '.join(missing)}")
+    if not added:
+        return history
+    store.initialise(initial_control)
+    version, row = store.version(), store.row(target)
+    latest = (cap.mapped(source, spec).where(cap.complete_key(k)).groupBy(*k).agg(F.max(cap.staged_struct(spec)).alias("_s"))
+              .select(*[F.col(c).alias(f"_of_{c}") for c in k], *[F.col(f"_s.{c}").alias(c) for c in added]))
+    rows = distinct_versions(history) if first else history.where(is_open(spec))
+    same_key = [F.col(c) == F.col(f"_of_{c}") for c in k]
+    live = rows.where(is_live(spec)).join(latest, same_key, "left")
+    others = rows.where(~F.coalesce(is_live(spec), F.lit(False))).withColumns(
+        {c: F.lit(None).cast(latest.schema[c].dataType) for c in added})
+    cols = list(spec.history_columns)
+    pending = store.write_history(target, None, live.select(*cols).unionByName(others.select(*cols)), is_open(spec),
+                                  row["max_update_dt"] if row is not None else None, f"columns {', '.join(added)}")
+    store.commit(pending, version)
+    return store.history(target)
+
+
+def backdate(store: HistoryStore, spec: LoadSpec, changes: DataFrame) -> DataFrame:
+    """Put ``changes`` into the committed history at their own times; returns it as committed.
+
+    For changes that came after later ones were loaded.  They may touch closed versions anywhere, so the
+    whole history is written anew.  The watermark stays as it is.
+    """
+    target, version = spec.target_table, store.version()
+    row = store.row(target)
+    rows = insert_changes(store.history(target), changes, spec)
+    pending = store.write_history(target, None, rows, is_open(spec), row["max_update_dt"], f"backdated {version}", whole=True)
+    store.commit(pending, version)
+    return store.history(target)
+
+
+def erase(store: HistoryStore, spec: LoadSpec, personal: tuple[str, ...], before: _dt.datetime | str,
+          initial_history: DataFrame, initial_control: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Erase personal data of keys deleted before a time from every stored version (see
+    :func:`tidemark.operators.retention.erase_deleted`); returns the history as committed.
+
+    Earlier copies that ``store`` itself wrote are removed.  Also returns the folders of other writers
+    that may still hold the data: the erasure is complete once those are gone too.  Run it while no other
+    job uses the store.  The watermark stays as it is.
+    """
+    target = spec.target_table
+    history = store.history(target, initial_history)
+    store.initialise(initial_control)
+    version, row = store.version(), store.row(target)
+    pending = store.write_history(target, None, erase_deleted(history, spec, personal, before), is_open(spec),
+                                  row["max_update_dt"] if row is not None else None, f"erased {version}", whole=True)
+    store.commit(pending, version)
+    return store.history(target), store.remove_unreferenced(target) + store.change_logs(target)
+
+
 def load_snapshot(store: HistoryStore, table: str, snapshot: DataFrame, keys: list[str], taken: _dt.datetime) -> DataFrame:
     """Bring the history of ``table`` in line with a full snapshot taken at ``taken``; returns it as committed.
 

@@ -210,10 +210,13 @@ class HistoryStore:
         """Current history of ``table`` (its open set and closed segments), else ``initial``."""
         r = self.row(table)
         if r is not None and r["open_path"]:
-            paths = [r["open_path"], *(r["closed_paths"] or [])]
-            return self.spark.read.parquet(*paths)
+            return self._read(r["open_path"], [r["open_path"], *(r["closed_paths"] or [])])
         return initial
 
+    def _read(self, open_path: str, paths: list[str]) -> DataFrame:
+        """Rows of ``paths`` in the columns of the open set: those added later are null in older segments."""
+        return self.spark.read.schema(self.spark.read.parquet(open_path).schema).parquet(*paths)
+
     def committed(self, table: str) -> bool:
         r = self.row(table)
         return bool(r is not None and r["open_path"])
@@ -224,12 +227,13 @@ class HistoryStore:
 
     # Writing ----------------------------------------------------------------------------
     def write_history(self, table: str, kept_closed: DataFrame | None, touched: DataFrame,
-                      is_open, watermark, batch_id: str) -> Pending:
+                      is_open, watermark, batch_id: str, whole: bool = False) -> Pending:
         """Step 1: write what the batch touched to fresh folders; nothing refers to them yet.
 
         ``kept_closed`` is given only when the table has no committed state yet (the
         first batch takes its closed rows from the input history); later batches leave
-        the committed closed segments as they are.
+        the committed closed segments as they are.  ``whole``: ``touched`` is the whole history
+        and takes the place of every committed segment.
         """
         base = f"{self.root}/{table}/{uuid.uuid4().hex}"
         self._made.add(base)
@@ -241,11 +245,11 @@ class HistoryStore:
         if not exists(self.spark, open_path):
             self.spark.createDataFrame([], touched.schema).write.parquet(open_path)
         if not exists(self.spark, closed_path):
-            if self.committed(table):
+            if self.committed(table) and not whole:
                 closed_path = None
             else:  # the first segment always stands for the history before any batch
                 self.spark.createDataFrame([], touched.schema).write.parquet(closed_path)
-        return Pending(table, open_path, closed_path, watermark, batch_id)
+        return Pending(table, open_path, closed_path, watermark, batch_id, 0 if whole else None)
 
     def commit(self, pending: Pending, expected_version: int) -> int:
         """Step 2: publish the history and its watermark in one new control version."""
@@ -289,7 +293,7 @@ class HistoryStore:
             return False
         base = f"{self.root}/{table}/{uuid.uuid4().hex}"
         self._made.add(base)
-        self.spark.read.parquet(*small).repartition(sum(map(sizes.get, small)) // file_bytes + 1).write.parquet(f"{base}/closed")
+        self._read(row["open_path"], small).repartition(sum(map(sizes.get, small)) // file_bytes + 1).write.parquet(f"{base}/closed")
         paths = [path for path in closed if path not in small] + [f"{base}/closed"]
         new = self.spark.createDataFrame([(table, row["max_update_dt"], row["open_path"], paths, row["applied_batches"])], CONTROL_SCHEMA)
         if not self._publish(self.control().where(F.col("table_name") != table).unionByName(new), version + 1):
@@ -307,6 +311,10 @@ class HistoryStore:
         read = [row["open_path"], *(row["closed_paths"] or [])] if row is not None and row["open_path"] else []
         return sorted(f for f in self._folders(table) if not any(p.startswith(f"{f}/") for p in read))
 
+    def change_logs(self, table: str) -> list[str]:
+        """Folders with changes that streams captured for ``table``."""
+        return [f"{self.root}/{table}/{n}" for n in list_dirs(self.spark, f"{self.root}/{table}") if n == "changes"]
+
     def remove_unreferenced(self, table: str) -> list[str]:
         """Remove what this object wrote and the committed version doesn't read: history folders of
         ``table`` and earlier control versions.  Returns the unreferenced folders that others wrote,

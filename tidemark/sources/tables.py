@@ -58,6 +58,10 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Account changes as they were delivered, one file after another; columns as in the source.
+DELIVERIES = ("acct_changes_1", "acct_changes_2", "acct_changes_3")
+SCHEMAS |= {name: SCHEMAS["acct_source"] for name in DELIVERIES}
+
 # Declared keys of the history tables (Parquet cannot declare primary keys).
 HISTORY_KEYS = {"acct_history": ("account_id",), "holding_history": ("book_id", "instrument_id")}
 

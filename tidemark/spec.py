@@ -74,6 +74,10 @@ class LoadSpec:
     def with_target_schema(self, schema: StructType) -> "LoadSpec":
         return replace(self, target_types=tuple((f.name, f.dataType) for f in schema.fields if f.name in self.mapped))
 
+    def with_column(self, target: str, source: str) -> "LoadSpec":
+        """The same load with one more mapped column, the last one."""
+        return replace(self, business_pairs=(*self.business_pairs, (target, source)))
+
     def key_only(self) -> "LoadSpec":
         """The same load restricted to its key columns (a key-only history)."""
         return replace(self, business_pairs=(), target_types=tuple(t for t in self.target_types if t[0] in self.keys))

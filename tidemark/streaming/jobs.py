@@ -12,10 +12,10 @@ import datetime as _dt
 import uuid
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.core import change_ts, ts
 from tidemark.operators.capture import capture, complete_key
@@ -23,7 +23,13 @@ from tidemark.operators.changes import apply_changes
 from tidemark.operators.history import as_text, distinct_versions, is_open
 from tidemark.plans.context import ACCOUNTS, BATCH_TS, EntityBatch
 from tidemark.sources.store import HistoryStore, is_dir, work_folder
-from tidemark.sources.tables import SCHEMAS
+from tidemark.sources.tables import DELIVERIES, SCHEMAS
+
+
+#: Column of captured changes with the path of the file that brought them.
+DELIVERED_IN = "_delivered_in"
+#: Start of the commit name that marks a file as withdrawn.
+WITHDRAWN = "withdrawn "
 
 
 def source_stream(spark: SparkSession, folder: str, files: str, schema: StructType,
@@ -69,6 +75,41 @@ def streaming_capture(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["acct_source"]).parquet(sink)
 
 
+def _log(store: HistoryStore, target: str) -> str:
+    """Folder with every change that the streams of a target captured."""
+    return f"{store.root}/{target}/changes"
+
+
+def _commit_changes(eb: EntityBatch, store: HistoryStore, batch_ts: _dt.datetime, name: str, version: int) -> None:
+    """Commit what the captured changes make of the starting history, but for those of withdrawn files."""
+    spec, target = eb.spec, eb.spec.target_table
+    schema = StructType([*SCHEMAS[spec.source_table].fields, StructField(DELIVERED_IN, StringType())])
+    changes = eb.spark.read.schema(schema).parquet(f"{_log(store, target)}/*")
+    for done in (*store.row(target)["applied_batches"], name):
+        if done.startswith(WITHDRAWN):
+            changes = changes.where(~_delivered_in(done.removeprefix(WITHDRAWN)))
+    latest = changes.where(complete_key(spec.source_keys)).agg(F.max(change_ts(spec.update_col, spec.create_col))).first()[0]
+    rows = apply_changes(eb.history, changes, eb.key_slice, spec, batch_ts)
+    pending = store.write_history(target, None, rows, is_open(spec), max(latest or eb.watermark, eb.watermark), name)
+    store.commit(replace(pending, keeps=1), version)
+
+
+def _delivered_in(file: str) -> Column:
+    """Whether a change came in ``file``, a file or a folder of part files."""
+    return F.array_contains(F.split(DELIVERED_IN, "/"), file)
+
+
+def withdraw_file(eb: EntityBatch, store: HistoryStore, batch_ts: _dt.datetime, file: str) -> None:
+    """Take back what a stream applied from the file of this name, as if it had never come.
+
+    Changes that another file brought too still count.  The new history and its watermark are committed
+    together; until then readers see the former one.  To deliver the file again, give it another name.
+    """
+    name = f"{WITHDRAWN}{file}"
+    if not store.applied(eb.spec.target_table, name):
+        _commit_changes(eb, store, batch_ts, name, store.version())
+
+
 def apply_stream(spark: SparkSession, eb: EntityBatch, store: HistoryStore, checkpoint_path: str,
                  batch_ts: _dt.datetime, files: str, files_per_trigger: int = 1000) -> StreamingQuery:
     """Apply the files of ``eb``'s folder whose names match ``files`` to ``store``, one commit per
@@ -80,8 +121,6 @@ def apply_stream(spark: SparkSession, eb: EntityBatch, store: HistoryStore, chec
     before it stay where they are.  A micro-batch replayed after a failure is refused by its id.
     """
     spec, target = eb.spec, eb.spec.target_table
-    log = f"{store.root}/{target}/changes"
-
     def apply(micro: DataFrame, batch_id: int) -> None:
         store.initialise(eb.inputs.load_control)
         if not store.committed(target):
@@ -93,24 +132,25 @@ def apply_stream(spark: SparkSession, eb: EntityBatch, store: HistoryStore, chec
             return
         version = store.version()
         # A repeated change has no effect, so an attempt that stopped half-way may leave its rows.
-        capture(micro, eb.watermark, None, spec.update_col, spec.create_col).write.parquet(f"{log}/{batch_id}-{uuid.uuid4().hex}")
-        changes = spark.read.schema(micro.schema).parquet(f"{log}/*")
-        latest = changes.where(complete_key(spec.source_keys)).agg(F.max(change_ts(spec.update_col, spec.create_col))).first()[0]
-        rows = apply_changes(eb.history, changes, eb.key_slice, spec, batch_ts)
-        pending = store.write_history(target, None, rows, is_open(spec), max(latest or eb.watermark, eb.watermark), name)
-        store.commit(replace(pending, keeps=1), version)
-
-    stream = source_stream(spark, eb.inputs.folder, files, SCHEMAS[spec.source_table], files_per_trigger)
+        capture(micro, eb.watermark, None, spec.update_col, spec.create_col).write.parquet(
+            f"{_log(store, target)}/{batch_id}-{uuid.uuid4().hex}")
+        _commit_changes(eb, store, batch_ts, name, version)
+
+    stream = source_stream(spark, eb.inputs.folder, files, SCHEMAS[spec.source_table], files_per_trigger).select(
+        "*", F.col("_metadata.file_path").alias(DELIVERED_IN))
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True).start())
 
 
-def _applied(spark: SparkSession, folder: str, files: tuple[str, ...]) -> DataFrame:
+def _applied(spark: SparkSession, folder: str, files: tuple[str, ...], withdrawn: tuple[str, ...] = ()) -> DataFrame:
     eb = EntityBatch(spark, folder, ACCOUNTS)
     run = work_folder(spark, "account-stream-apply")
     store = HistoryStore(spark, f"{run}/store")
+    batch_ts = _dt.datetime.fromisoformat(BATCH_TS)
     for names in files:  # a further start finds only files that came since
-        apply_stream(spark, eb, store, f"{run}/checkpoint", _dt.datetime.fromisoformat(BATCH_TS), names, 1).awaitTermination()
+        apply_stream(spark, eb, store, f"{run}/checkpoint", batch_ts, names, 1).awaitTermination()
+    for file in withdrawn:
+        withdraw_file(eb, store, batch_ts, file)
     return as_text(store.history(eb.spec.target_table, eb.history), eb.spec)
 
 
@@ -123,3 +163,8 @@ def streaming_history_apply_expected(spark: SparkSession, folder: str) -> DataFr
     """The account history after three delivered change files, one micro-batch each, with a stop
     after the first start."""
     return _applied(spark, folder, ("acct_changes_*.parquet",) * 2)
+
+
+def withdraw_delivered_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The account history after three delivered change files, of which the second is then taken back."""
+    return _applied(spark, folder, ("acct_changes_*.parquet",), (f"{DELIVERIES[1]}.parquet",))

@@ -112,7 +112,8 @@ def _cell(shingles: np.ndarray) -> np.ndarray:
 
 def count_levels(docs: DataFrame) -> np.ndarray:
     """A level for each cell of shingle hashes, over all documents: 0 for one occurrence at
-    most, then the logarithm (base 2) of the count, up to 15.  Two cells share a byte."""
+    most, then the logarithm (base 2) of the count over that of a mean cell, from 1 to 15, so that
+    common shingles stand out in a corpus of any size.  Two cells share a byte."""
     width = (1 << CELL_BITS) // RANGES
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +144,9 @@ def count_levels(docs: DataFrame) -> np.ndarray:
         for steps, counts in zip(rows["steps"], rows["counts"]):
             cells = np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.int64))
             sums[cells] += np.frombuffer(counts, np.uint8).reshape(2, -1).T.copy().view(np.uint16).ravel()
-        levels = np.minimum(np.log2(np.maximum(sums, 1)).astype(np.uint8), 15)
+        # Ranges of hashes fill alike, so each knows how often a cell is hit by chance alone.
+        chance = int(np.log2(max(sums.mean(), 1)))
+        levels = np.clip(np.log2(np.maximum(sums, 1)).astype(np.int64) - chance, sums > 1, 15).astype(np.uint8)
         return pd.DataFrame({"part": [rows["part"].iloc[0]], "levels": [(levels[::2] | levels[1::2] << 4).tobytes()]})
 
     levels = np.zeros((RANGES, width // 2), np.uint8)

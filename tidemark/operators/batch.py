@@ -183,6 +183,11 @@ def is_unchanged(spec: LoadSpec) -> Column:
     return has_staged() & open_is_live(spec) & ~values_differ(spec)
 
 
+def is_touched(spec: LoadSpec) -> Column:
+    """Key whose versions a batch changes: a new version, or a live one gone from the key slice."""
+    return is_insert() | is_changed(spec) | (open_is_live(spec) & ~F.col("in_slice"))
+
+
 def history_state(spec: LoadSpec) -> Column:
     return (F.when(F.col("n_rows") == 0, "none")
             .when(F.col("n_open") == 0, "closed_only")

@@ -43,6 +43,19 @@ def batch_id_of(batch_ts: _dt.datetime | str) -> str:
     return str(batch_ts)
 
 
+def _write_batch(store: HistoryStore, spec: LoadSpec, history: DataFrame, staged: DataFrame, slice_: DataFrame,
+                 state: DataFrame, batch_ts: _dt.datetime | str, watermark: _dt.datetime | None, batch_id: str,
+                 new_version_from: str = bt.CHANGE, close_gap: int = 1) -> Pending:
+    """Write what a batch makes of the per-key state: the whole open set, or only its buckets that change."""
+    target, first = spec.target_table, not store.committed(spec.target_table)
+    if store.dealt(target):
+        changed = bt.batch_rows(state.where(bt.is_touched(spec)), spec, batch_ts, new_version_from, close_gap)
+        return store.write_changes(target, spec.keys, changed.select(*spec.history_columns), is_open(spec), watermark, batch_id)
+    kept, touched = bt.batch_parts(history, staged, slice_, spec, batch_ts, new_version_from,
+                                   dedup_history=first, close_gap=close_gap, state=state)
+    return store.write_history(target, kept if first else None, touched, is_open(spec), watermark, batch_id)
+
+
 def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice: DataFrame,
                initial_history: DataFrame, initial_control: DataFrame, batch_ts: _dt.datetime | str,
                lookback: _dt.timedelta | None = None, commit: bool = True,
@@ -86,10 +99,8 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
     state = bt.key_state(history, staged, spec, key_slice=slice_, dedup_history=first)
     if with_summary:
         state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    kept, touched = bt.batch_parts(history, staged, slice_, spec, batch_ts, new_version_from,
-                                   dedup_history=first, close_gap=close_gap, state=state)
-    pending = store.write_history(target, kept if first else None, touched, is_open(spec),
-                                  new_watermark, batch_id)
+    pending = _write_batch(store, spec, history, staged, slice_, state, batch_ts, new_watermark, batch_id,
+                           new_version_from, close_gap)
     # A folder of its own per attempt: a rerun never removes what an earlier one wrote.
     side = f"{store.root}/{target}/batches/{batch_id.replace(' ', 'T').replace(':', '')}/{uuid.uuid4().hex}"
     quarantine = cap.quarantine(captured, spec)
@@ -100,6 +111,7 @@ def load_batch(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice
     if not commit:
         return BatchOutcome("written", history, pending, quarantine)
     store.commit(pending, version)
+    store.deal_open(target, spec.keys)
     return BatchOutcome("applied", store.history(target), pending, quarantine)
 
 
@@ -117,10 +129,10 @@ def reconcile(store: HistoryStore, spec: LoadSpec, source: DataFrame, key_slice:
     history = store.history(target, initial_history)
     rows, slice_ = cap.mapped(source, spec), cap.key_slice(key_slice, spec)
     state = reconcile_state(history, rows, slice_, spec, batch_ts, dedup_history=first)
-    kept, touched = bt.batch_parts(history, rows, slice_, spec, batch_ts, dedup_history=first, state=state)
-    pending = store.write_history(target, kept if first else None, touched, is_open(spec),
-                                  row["max_update_dt"] if row is not None else None, f"reconcile {batch_id_of(batch_ts)} {version}")
+    pending = _write_batch(store, spec, history, rows, slice_, state, batch_ts,
+                           row["max_update_dt"] if row is not None else None, f"reconcile {batch_id_of(batch_ts)} {version}")
     store.commit(pending, version)
+    store.deal_open(target, spec.keys)
     return store.history(target)
 
 

@@ -8,7 +8,10 @@ until it commits:
    closed segment.  Closed segments are never rewritten, so a batch costs the open set
    and its changes, not the whole history;
 2. a new version of the control table is written; it names, per target, the watermark,
-   the open-set folder, the closed segments and the batch ids already applied.
+   the folders of the open set, the closed segments and the batch ids already applied.
+
+An open set of more than ``bucket_bytes`` is dealt into buckets by a hash of the key, each in a folder
+of its own.  A later batch then rewrites only the buckets that hold a key it changes.
 
 A version is one small file ``v=<n>`` that names the folder with its control rows.  The file is
 given its name only if no file has it yet, which the file system decides in one step, so of two
@@ -25,9 +28,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType
 
@@ -37,6 +40,7 @@ CONTROL_SCHEMA = StructType([
     StructField("open_path", StringType(), True),
     StructField("closed_paths", ArrayType(StringType(), False), True),
     StructField("applied_batches", ArrayType(StringType(), False), True),
+    StructField("open_buckets", ArrayType(StringType(), True), True),  # by bucket number; null: no rows
 ])
 
 
@@ -143,14 +147,25 @@ class Pending:
     watermark: object
     batch_id: str
     keeps: int | None = None  # closed segments of the committed state that stay (all)
+    open_buckets: list[str | None] | None = None  # the open set's folders by bucket, if it is dealt
+
+
+def _open_paths(row) -> list[str]:
+    """Folders with the open set that a control row names."""
+    return [path for path in row["open_buckets"] or [row["open_path"]] if path]
+
+
+def _bucket_of(keys: tuple[str, ...], buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets))
 
 
 class HistoryStore:
     """Versioned control table plus history folders under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = 4 << 30) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bucket_bytes = bucket_bytes
         self._made: set[str] = set()  # folders that this object wrote; no others are ever removed
 
     # Control versions -------------------------------------------------------------------
@@ -188,7 +203,8 @@ class HistoryStore:
         seeded = control.select(
             "table_name", "max_update_dt", F.lit(None).cast("string").alias("open_path"),
             F.lit(None).cast(ArrayType(StringType(), False)).alias("closed_paths"),
-            F.lit(None).cast(ArrayType(StringType(), False)).alias("applied_batches"))
+            F.lit(None).cast(ArrayType(StringType(), False)).alias("applied_batches"),
+            F.lit(None).cast(ArrayType(StringType())).alias("open_buckets"))
         self._publish(seeded, 0)  # another writer may have seeded it meanwhile
 
     def _publish(self, rows: DataFrame, version: int) -> bool:
@@ -210,7 +226,7 @@ class HistoryStore:
         """Current history of ``table`` (its open set and closed segments), else ``initial``."""
         r = self.row(table)
         if r is not None and r["open_path"]:
-            return self._read(r["open_path"], [r["open_path"], *(r["closed_paths"] or [])])
+            return self._read(r["open_path"], _open_paths(r) + list(r["closed_paths"] or []))
         return initial
 
     def _read(self, open_path: str, paths: list[str]) -> DataFrame:
@@ -251,6 +267,38 @@ class HistoryStore:
                 self.spark.createDataFrame([], touched.schema).write.parquet(closed_path)
         return Pending(table, open_path, closed_path, watermark, batch_id, 0 if whole else None)
 
+    def dealt(self, table: str) -> bool:
+        """Whether the committed open set of ``table`` lies in buckets by key."""
+        r = self.row(table)
+        return bool(r is not None and r["open_buckets"])
+
+    def _deal(self, rows: DataFrame, table: str, keys: tuple[str, ...], buckets: int) -> dict[int, str]:
+        """Write open versions by bucket; the folder of each bucket that has rows."""
+        base = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        self._made.add(base)
+        # Rebalancing brings a bucket's rows into few files and splits a bucket that a hot key fills.
+        (rows.withColumn("_bucket", _bucket_of(keys, buckets)).hint("rebalance", F.col("_bucket"))
+         .write.partitionBy("_bucket").parquet(base))
+        return {int(name.removeprefix("_bucket=")): f"{base}/{name}"
+                for name in list_dirs(self.spark, base) if name.startswith("_bucket=")}
+
+    def write_changes(self, table: str, keys: tuple[str, ...], changed: DataFrame, is_open, watermark,
+                      batch_id: str) -> Pending:
+        """Step 1 on an open set in buckets: write the versions of the keys that a batch changes.
+
+        ``changed`` holds, for each such key, its new open version and the versions that the batch closed.
+        Only the buckets of these keys are written anew; all other open versions stay where they are."""
+        pending, row = self.write_history(table, None, changed, is_open, watermark, batch_id), self.row(table)
+        new, buckets = self.spark.read.parquet(pending.open_path), list(row["open_buckets"])
+        hit = [r[0] for r in new.select(_bucket_of(keys, len(buckets))).distinct().collect()]  # numbers of buckets
+        if hit:
+            rows = new
+            if stored := [buckets[b] for b in hit if buckets[b]]:
+                rows = self._read(row["open_path"], stored).join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+            for b, path in self._deal(rows, table, keys, len(buckets)).items():
+                buckets[b] = path
+        return replace(pending, open_path=next(filter(None, buckets)), open_buckets=buckets)
+
     def commit(self, pending: Pending, expected_version: int) -> int:
         """Step 2: publish the history and its watermark in one new control version."""
         moved = f"{pending.table}: another writer committed after version {expected_version}"
@@ -263,8 +311,8 @@ class HistoryStore:
         if pending.closed_path:
             closed.append(pending.closed_path)
         new_row = self.spark.createDataFrame(
-            [(pending.table, pending.watermark, pending.open_path, closed, batches + [pending.batch_id])],
-            CONTROL_SCHEMA)
+            [(pending.table, pending.watermark, pending.open_path, closed, batches + [pending.batch_id],
+              pending.open_buckets)], CONTROL_SCHEMA)
         rows = old.where(F.col("table_name") != pending.table).unionByName(new_row)
         if not self._publish(rows, expected_version + 1):
             raise RuntimeError(moved)
@@ -295,21 +343,42 @@ class HistoryStore:
         self._made.add(base)
         self._read(row["open_path"], small).repartition(sum(map(sizes.get, small)) // file_bytes + 1).write.parquet(f"{base}/closed")
         paths = [path for path in closed if path not in small] + [f"{base}/closed"]
-        new = self.spark.createDataFrame([(table, row["max_update_dt"], row["open_path"], paths, row["applied_batches"])], CONTROL_SCHEMA)
-        if not self._publish(self.control().where(F.col("table_name") != table).unionByName(new), version + 1):
+        if not self._move(row, version, closed_paths=paths):
             raise RuntimeError(f"{table}: another writer committed after version {version}")
         return True
 
+    def deal_open(self, table: str, keys: tuple[str, ...]) -> bool:
+        """Deal the open set into buckets of about ``bucket_bytes`` by key, if it is larger than that and
+        not in buckets yet, or if its buckets have grown to twice that size.
+
+        Batches call it after their commit.  It changes no row and is committed like a batch.  False,
+        changing nothing, if there is nothing to do or another writer commits meanwhile."""
+        version, row = self.version(), self.row(table)
+        size = sum(map(self._size, _open_paths(row)))
+        if size <= self.bucket_bytes * (2 * len(row["open_buckets"]) if row["open_buckets"] else 1):
+            return False
+        count = -(-size // self.bucket_bytes)
+        folders = self._deal(self._read(row["open_path"], _open_paths(row)), table, keys, count)
+        return self._move(row, version, open_path=next(iter(folders.values())), open_buckets=[folders.get(b) for b in range(count)])
+
+    def _move(self, row, version: int, **paths) -> bool:
+        """Commit other folders for the rows of a table, after ``version``."""
+        new = self.spark.createDataFrame([tuple({**row.asDict(), **paths}[c] for c in CONTROL_SCHEMA.names)], CONTROL_SCHEMA)
+        return self._publish(self.control().where(F.col("table_name") != row["table_name"]).unionByName(new), version + 1)
+
     def _size(self, path: str) -> int:
         p, fs = _jpath(self.spark, path)
         return fs.getContentSummary(p).getLength()
 
     def unreferenced(self, table: str) -> list[str]:
         """History folders of ``table`` that the committed version doesn't read: of replaced versions
-        and of batches that stopped."""
+        and of batches that stopped.  Of a folder that is read in part, the parts that aren't."""
         row = self.row(table)
-        read = [row["open_path"], *(row["closed_paths"] or [])] if row is not None and row["open_path"] else []
-        return sorted(f for f in self._folders(table) if not any(p.startswith(f"{f}/") for p in read))
+        read = {*_open_paths(row), *(row["closed_paths"] or [])} if row is not None and row["open_path"] else set()
+        in_use = {path.rsplit("/", 1)[0] for path in read}
+        folders = self._folders(table)
+        parts = {f"{f}/{name}" for f in folders & in_use for name in list_dirs(self.spark, f)}
+        return sorted((folders - in_use) | (parts - read))
 
     def change_logs(self, table: str) -> list[str]:
         """Folders with changes that streams captured for ``table``."""
@@ -325,10 +394,11 @@ class HistoryStore:
         now = f"{self.control_root}/v={self.version()}"
         rows = {f"{self.control_root}/{name}" for name in list_dirs(self.spark, self.control_root)} - {self._rows_of(self.version())}
         old = {f for f in self._made if f.startswith(f"{self.control_root}/v=")} - {now}
-        for path in (rows | old | set(self.unreferenced(table))) & self._made:
-            p, fs = _jpath(self.spark, path)
-            fs.delete(p, True)
-            self._made.discard(path)
+        for path in rows | old | set(self.unreferenced(table)):
+            if path in self._made or path.rsplit("/", 1)[0] in self._made:
+                p, fs = _jpath(self.spark, path)
+                fs.delete(p, True)
+                self._made.discard(path)
         return self.unreferenced(table)
 
     def watermarks(self) -> DataFrame:

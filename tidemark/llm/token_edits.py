@@ -9,6 +9,7 @@ ones.  Only the sums above the touched leaves change.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,16 +22,17 @@ LEAF, FULL = 64, 4096
 AHEAD = 3
 #: Characters by which the text is read on until old and new pieces meet.
 READ_ON = 256
-#: Texts whose new pieces are encoded together.
-TEXTS = 128
+#: Texts whose new pieces are encoded together: this many, of this many characters in all.  A longer
+#: text is taken alone.
+TEXTS, CHARS = 128, 1 << 20
 
 
 class PieceTree:
     """Pieces of one text with their token counts, in leaves under a tree of sums."""
 
-    def __init__(self, text: str, codec: BytePairs) -> None:
+    def __init__(self, pieces: list[str], codec: BytePairs) -> None:
         self.codec, self.encoded = codec, 0
-        self._build(codec.split(text))
+        self._build(pieces)
 
     def _build(self, pieces: list[str]) -> None:
         self.codec.learn(pieces)
@@ -128,6 +130,18 @@ class PieceTree:
         return (new, max(later.values(), default=0)) if complete else None
 
 
+def _portions(texts: list[str]) -> Iterator[slice]:
+    """Rows whose texts are encoded together."""
+    start = chars = 0
+    for i, text in enumerate(texts):
+        if i > start and (i - start == TEXTS or chars + len(text) > CHARS):
+            yield slice(start, i)
+            start, chars = i, 0
+        chars += len(text)
+    if texts:
+        yield slice(start, len(texts))
+
+
 _LOADED: dict[str, BytePairs] = {}
 
 
@@ -145,15 +159,17 @@ def count_edited(docs: DataFrame, rank_file: str) -> DataFrame:
         if rank_file not in _LOADED:
             _LOADED[rank_file] = BytePairs(read_ranks(rank_file))
         codec = _LOADED[rank_file]
-        for batch in (b.iloc[i:i + TEXTS] for b in batches for i in range(0, len(b), TEXTS)):
-            codec.learn(piece for text in batch["text"] if text for piece in codec.split(text))  # many at once
-            rows = []
-            for text, edits in zip(batch["text"], batch["edits"]):
-                tree = PieceTree(text or "", codec)
-                before, tree.encoded = tree.n_tokens, 0
-                for e in () if edits is None else edits:
-                    tree.edit(int(e["at"] or 0), int(e["removed"] or 0), e["inserted"] or "")
-                rows.append((before, tree.n_tokens, tree.chars[1], tree.encoded))
+        for batch in batches:
+            texts, rows = [text or "" for text in batch["text"]], []
+            for some in _portions(texts):
+                split = [codec.split(text) for text in texts[some]]
+                codec.learn(chain.from_iterable(split))  # many at once
+                for pieces, edits in zip(split, batch["edits"].iloc[some]):
+                    tree = PieceTree(pieces, codec)
+                    before = tree.n_tokens
+                    for e in () if edits is None else edits:
+                        tree.edit(int(e["at"] or 0), int(e["removed"] or 0), e["inserted"] or "")
+                    rows.append((before, tree.n_tokens, tree.chars[1], tree.encoded))
             yield pd.DataFrame(rows, columns=["n_tokens_before", "n_tokens", "n_chars", "n_encoded"]).assign(
                 doc_id=batch["doc_id"].astype("Int64"))
 

@@ -12,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.capture import capture
+from tidemark.operators.history import as_text
 from tidemark.plans.context import ACCOUNTS, EntityBatch
 from tidemark.sources.store import HistoryStore
-from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming.jobs import apply_stream, capture_stream
+from tidemark.sources.tables import DELIVERIES, SCHEMAS, read_table
+from tidemark.streaming import jobs
+from tidemark.streaming.jobs import apply_stream, capture_stream, withdraw_delivered_file
 
 
 def _write_single_file(df, path):
@@ -109,3 +111,21 @@ def test_history_after_a_stream_is_the_same_however_files_are_split_or_ordered(s
         got = Counter(tuple(r) for r in store.history(ACCOUNTS).select(*eb.spec.history_columns).collect())
         assert got == want, (name, list((got - want).items())[:3], list((want - got).items())[:3])
         assert store.row(ACCOUNTS)["max_update_dt"] == latest
+
+
+@pytest.fixture
+def in_parts(spark, sf0001):
+    """The account tables, with source and deliveries as folders of seven part files."""
+    folder = tempfile.mkdtemp(prefix="stream-parts-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    for name in ("acct_history", "acct_keys", "load_control", "load_mapping"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    for name in ("acct_source", *DELIVERIES):
+        read_table(spark, sf0001, name).repartition(7).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_a_delivery_in_part_files_is_applied_and_withdrawn_whole(spark, sf0001, in_parts):
+    rows = lambda folder: Counter(tuple(r) for r in withdraw_delivered_file(spark, folder).collect())
+    before = Counter(tuple(r) for r in as_text(EntityBatch(spark, sf0001, ACCOUNTS).history, EntityBatch(spark, sf0001, ACCOUNTS).spec).collect())
+    got = rows(in_parts)
+    assert got == rows(sf0001) and got != before

@@ -129,3 +129,11 @@ def test_a_delivery_in_part_files_is_applied_and_withdrawn_whole(spark, sf0001,
     before = Counter(tuple(r) for r in as_text(EntityBatch(spark, sf0001, ACCOUNTS).history, EntityBatch(spark, sf0001, ACCOUNTS).spec).collect())
     got = rows(in_parts)
     assert got == rows(sf0001) and got != before
+
+
+def test_micro_batches_do_not_grow_with_the_number_of_part_files(spark, sf0001, in_parts, monkeypatch):
+    commits = []
+    monkeypatch.setattr(jobs, "_commit_changes", lambda *a, f=jobs._commit_changes: (commits.append(a[3]), f(*a)))
+    got = Counter(tuple(r) for r in jobs.streaming_history_apply(spark, in_parts).collect())
+    assert commits == [f"micro-batch {i}" for i in range(3)]
+    assert got == Counter(tuple(r) for r in jobs.streaming_history_apply(spark, sf0001).collect())

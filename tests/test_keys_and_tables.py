@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.keys import discover_keys
+from tidemark.operators.keys import _hashed, discover_keys
 from tidemark.plans.control_jobs import watermark_advance
 from tidemark.plans.load_jobs import load_all_mapped_tables
 from tidemark.plans.pipeline import load_snapshot
@@ -44,6 +44,12 @@ def test_keys_of_odd_values(spark):
     assert discover_keys(df.limit(0)) == []
 
 
+def test_a_table_in_one_file_is_searched_by_several_tasks(spark):
+    df = spark.range(50_000).select((F.col("id") % 250).alias("a"), F.floor(F.col("id") / 250).alias("b")).coalesce(1)
+    assert len(_hashed(df, ["a", "b"], 50_000).inputFiles()) > 1
+    assert discover_keys(df) == [("a,b", 0)]
+
+
 def test_all_mapped_tables_with_one_that_fails(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="inputs-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     for name in os.listdir(sf0001):

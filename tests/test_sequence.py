@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import sequence
 from tidemark.operators.sequence import ordered_scan
+from tidemark.operators.versions import compact
+from tidemark.spec import LoadSpec
 
 
 @pytest.mark.parametrize("reverse", [False, True])
@@ -28,6 +31,21 @@ def test_matches_window_with_hot_key(spark, reverse):
         sorted(map(tuple, want.select(*cols).collect()), key=str)
 
 
+def test_heavy_and_other_keys_together_match_window(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "HEAVY", 100)
+    test_matches_window_with_hot_key(spark, False)
+    test_matches_window_with_hot_key(spark, True)
+
+
+def test_compaction_shuffles_a_history_once(spark):
+    day = "timestamp_ntz'2024-01-01' + make_dt_interval(id % 9)"
+    history = spark.range(900).selectExpr("id div 9 k", "'a' v", f"{day} effective_from", f"{day} + interval 86399 seconds effective_to", "'N' deleted_flg")
+    spec = LoadSpec("t", "t", (("k", "k"),), (("v", "v"),)).with_target_schema(history.schema)
+    merged = compact(history, spec)
+    assert merged.count() == 100
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2  # dated and undated versions
+
+
 def test_hot_key_is_cut_without_sampling_or_cache(spark):
     df = spark.range(0, 30000).select((F.col("id") % 3 == 0).cast("long").alias("k"), F.col("id").alias("o"))
     got = ordered_scan(df, ["k"], ["o"], lag=("o",), slot=F.floor(F.col("o") / 1000))

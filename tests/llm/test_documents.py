@@ -143,6 +143,26 @@ def test_document_groups_equal_brute_force(spark):
     assert ngram_join.near_documents(docs.limit(0)).count() == 0
 
 
+def test_near_copies_of_one_text_meet_in_few_pairs(spark, monkeypatch):
+    """Copies of one text with two or three changed words each: about half of them aren't alike enough."""
+    rng, words, texts = random.Random(4), [f"w{i}" for i in range(150)], []
+    for i in range(600):
+        text = words.copy()
+        for at in rng.sample(range(5, 145), 2 + i % 2):
+            text[at] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(text))
+    compare, compared = ngram_join._compare, []
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(ngram_join, "_compare", counted)
+    got = ngram_join.near_documents(documents(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == components_by_brute_force([(i, shingles(t)) for i, t in enumerate(texts)])
+    assert sum(compared) < 40 * len(texts), compared
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(["w"] * (0 if i % 50 == 0 else int(rng.paretovariate(1.1) * 20) % 3000)), "en",

@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm.phrase_trie import count_phrases
-from tidemark.llm.suffix_tree_lm import learn, score_texts
+from tidemark.llm.suffix_tree_lm import score_texts
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -43,18 +42,41 @@ def test_base_score_and_counts_equal_plain_ones(spark, rows):
 
 
 def test_every_context_has_a_distribution(spark, rows):
-    texts = spark.createDataFrame([("", t) for _, t, _ in rows[:300]], "lang string, text string")
-    words = count_phrases(texts, 1, 1, 1, pieces=False)
-    tree = learn(words, texts, depth=3, share=1e-6, least_gain=5.0)
-    assert len(tree.states) == 3 and all(len(f) for f in tree.follow)
-    once = words.where("n = 1").count()  # known to the base alone
-    m = len(tree.words)
-    number = {w: i for i, w in enumerate(tree.words, 1)}
-    for context in ([], ["w3"], ["w3", "w24"], ["w24", "w21", "w0"], ["w1", "w1", "w1"]):
-        before = [np.full(m + 1, number[w]) for w in reversed(context)] + [np.zeros(m + 1, np.int64)] * (3 - len(context))
-        p = 10.0 ** tree.score(before, np.arange(m + 1))
-        # Number 0 scores what the context leaves to words outside the tree, times their base: once each, and one unseen.
-        assert math.isclose(p[1:].sum() + p[0] * (1.5 * once + 0.5) / tree.total, 1, rel_tol=1e-9)
+    texts = spark.createDataFrame(rows[:300], SCHEMA)
+    vocabulary = sorted({w for _, t, _ in rows[:300] for w in t.lower().split()})
+    contexts = ["", "w3", "w3 w24", "w24 w21 w0", "w1 w1 w1"]
+    probes = [(i, f"{context} {word}", "") for i, context in enumerate(contexts) for word in [*vocabulary, "unseen", ""]]
+    docs = spark.createDataFrame(probes, SCHEMA)
+    after = {}
+    for least_gain in (5.0, -math.inf):  # the second keeps every context
+        chances = {i: [] for i in range(len(contexts))}
+        for r in score_texts(docs, texts, depth=3, least_gain=least_gain, each=True).collect():
+            # The last word, or the end where the context stands alone.
+            chances[r["doc_id"]].append(10.0 ** r["each"][len(contexts[r["doc_id"]].split())])
+            assert math.isclose(sum(r["each"]), r["score"], rel_tol=1e-9)
+        assert all(len(c) == len(vocabulary) + 2 and math.isclose(sum(c), 1, rel_tol=1e-9) for c in chances.values())
+        after[least_gain] = [sorted(c) for c in chances.values()]
+    assert after[5.0][0] != after[5.0][1]
+
+    # Each further word of a context counts.
+    word = spark.createDataFrame([(1, "w24 w21 w0 w3", "")], SCHEMA)
+    by_depth = [score_texts(word, texts, depth=d, least_gain=-math.inf, each=True).first()["each"][3] for d in (1, 2, 3)]
+    assert len(set(by_depth)) == 3
+
+
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    common = spark.range(60).select(F.col("id").alias("doc_id"), F.repeat(F.lit("so it goes on "), 15_000).alias("text"))
+    twice = spark.createDataFrame([(100, "quick brown foxes"), (101, "quick brown foxes")], "doc_id long, text string")
+    got = score_texts(twice, common.unionByName(twice)).first()
+    assert got["train_tokens"] > 3_000_000 and got["n_known"] == 4
+    assert got["score"] > got["base_score"] + 10  # either word after the one before it, and the end: all likely
+
+
+def test_learning_from_some_of_the_rows(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA)
+    some = F.coalesce(F.col("doc_id") % 5 > 0, F.lit(False))
+    as_rows = lambda df: sorted((-1 if r[0] is None else r[0], *r[1:4], *(round(x, 6) for x in r[4:])) for r in df.collect())
+    assert as_rows(score_texts(docs, some)) == as_rows(score_texts(docs, docs.where(some)))
 
 
 def test_nothing_to_learn_from(spark):

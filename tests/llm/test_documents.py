@@ -163,6 +163,14 @@ def test_near_copies_of_one_text_meet_in_few_pairs(spark, monkeypatch):
     assert sum(compared) < 40 * len(texts), compared
 
 
+def test_count_table_is_as_large_as_the_corpus_needs(spark):
+    docs = documents(spark, [(i, "one two three four five six " * 20) for i in range(100)])
+    levels = ngram_join.count_levels(docs)
+    assert 100 * 28 * 20 / 2 < len(levels) <= 100 * 28 * 20
+    shingles, = ngram_join.shingle_sets([b"one two three four five six"])
+    assert ngram_join.in_order(shingles, levels).min() >= 1 << 59  # each occurs in other documents
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(["w"] * (0 if i % 50 == 0 else int(rng.paretovariate(1.1) * 20) % 3000)), "en",

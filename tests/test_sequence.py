@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import sequence
 from tidemark.operators.sequence import ordered_scan
-from tidemark.operators.versions import compact
+from tidemark.operators.versions import compact, invariants
 from tidemark.spec import LoadSpec
 
 
@@ -46,6 +46,18 @@ def test_compaction_shuffles_a_history_once(spark):
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2  # dated and undated versions
 
 
+def test_invariants_put_versions_in_order_without_their_values(spark):
+    first, end = "2024-01-01 00:00:00", "9999-12-31 00:00:00"
+    rows = [(1, "a", 0.0, first, "2024-02-01 00:00:00")] * 2 + [
+        (1, "a", -0.0, first, "2024-02-01 00:00:00"), (1, "b", 0.0, first, "2024-02-01 00:00:00"), (2, None, None, None, end), (2, None, None, None, end)]
+    history = spark.createDataFrame(rows, "k long, note string, x double, f string, t string").selectExpr(
+        "k", "note", "x", "cast(f as timestamp_ntz) effective_from", "cast(t as timestamp_ntz) effective_to", "'N' deleted_flg")
+    spec = LoadSpec("t", "t", (("k", "k"),), (("note", "note"), ("x", "x"))).with_target_schema(history.schema)
+    found = invariants(history, spec)
+    assert {r["kind"]: r["n"] for r in found.collect() if r["n"]} == {"exact_repeats": 3, "no_open": 1, "null_start": 1, "overlap": 1}
+    assert "note" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_key_is_cut_without_sampling_or_cache(spark):
     df = spark.range(0, 30000).select((F.col("id") % 3 == 0).cast("long").alias("k"), F.col("id").alias("o"))
     got = ordered_scan(df, ["k"], ["o"], lag=("o",), slot=F.floor(F.col("o") / 1000))

@@ -61,6 +61,19 @@ def test_commit_protocol(spark):
                                                                        "2026-07-03 00:00:00"]
 
 
+def test_a_batch_groups_only_versions_that_it_may_change(spark, monkeypatch):
+    h, control = spark.createDataFrame(history + history[:2], HIST), spark.createDataFrame([("t", dt.datetime(2026, 6, 1))], CONTROL)
+    src = spark.createDataFrame([(8, "b", 1.0, dt.datetime(2026, 6, 1), dt.datetime(2026, 6, 6))], SOURCE)
+    keys = h.select("k").where("k <> 4").union(src.select("k"))  # key 4 was deleted
+    grouped, key_state = [], bt.key_state
+    monkeypatch.setattr(bt, "key_state", lambda rows, *args, **kw: grouped.append(rows) or key_state(rows, *args, **kw))
+    few = load_batch(HistoryStore(spark, work_folder(spark, "few")), SPEC, src, keys, h, control, "2026-07-02 00:00:00").history
+    assert {r["k"] for r in grouped[0].select("k").collect()} == {4, 8}
+    monkeypatch.setattr("tidemark.operators.history.FEW", 0)
+    many = load_batch(HistoryStore(spark, work_folder(spark, "many")), SPEC, src, keys, h, control, "2026-07-02 00:00:00").history
+    assert _rows(few) == _rows(many) == _rows(bt.apply_batch(h, src, keys, SPEC, "2026-07-02 00:00:00"))
+
+
 def test_missing_mapped_column_writes_nothing(spark):
     root = tempfile.mkdtemp(prefix="store-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     store = HistoryStore(spark, os.path.join(root, "s"))
